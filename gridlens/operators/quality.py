@@ -144,3 +144,61 @@ def split_valid(delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = normalize_text(tagged.where(F.col("reason").isNull()))
     bad = tagged.where(F.col("reason").isNotNull())
     return good, bad
+
+
+def zone_gaps(grid: DataFrame) -> DataFrame:
+    """Per zone, each stretch of missing hours between two of its readings.
+
+    Rows are hash-partitioned by zone once; the de-duplication of (zone,
+    hour) pairs and the time-ordered window then both run in that
+    partitioning.  After de-duplication a zone holds at most one row per hour
+    of the covered span, so each window partition stays bounded by the time
+    span however much data a zone carries.
+    """
+    hours = (
+        grid.where(F.col(S.TIME_COL).isNotNull())
+        .select(F.col(S.ZONE_ID_COL).alias("zone_id"), F.col(S.TIME_COL).alias("ts"))
+        .repartition("zone_id")
+        .distinct()
+    )
+    prev = F.lag("ts").over(Window.partitionBy("zone_id").orderBy("ts"))
+    steps = hours.withColumn("_prev", prev).withColumn("_gap", micros_between("_prev", "ts"))
+    gaps = steps.where(F.col("_gap") > HOUR_MICROS)
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    return gaps.select(
+        "zone_id",
+        (F.col("_prev") + one_hour).alias("gap_start"),
+        (F.col("ts") - one_hour).alias("gap_end"),
+        (F.floor(F.col("_gap") / F.lit(HOUR_MICROS)) - 1).cast("bigint").alias("missing_hours"),
+    )
+
+
+def restatement_changes(grid: DataFrame) -> DataFrame:
+    """Per (zone, hour) landed at two or more distinct times: first and latest measures and the change.
+
+    The first landing is the earliest Ingested_at (on equal times the smaller
+    carbon intensity, then CFE, NULL lowest); the latest is the latest
+    Ingested_at (on equal times the greater values).  One aggregation per
+    (zone, hour), combined map-side.
+    """
+    rows = grid.where(F.col(S.TIME_COL).isNotNull())
+    order = F.struct(F.col(S.INGESTED_COL).alias("at"), F.col(S.CARBON_COL).alias("ci"), F.col(S.CFE_COL).alias("cfe"))
+    per_hour = rows.groupBy(F.col(S.ZONE_ID_COL).alias("zone_id"), F.col(S.TIME_COL).alias("ts")).agg(
+        F.count_distinct(S.INGESTED_COL).alias("landings"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
+    )
+    restated = per_hour.where(F.col("landings") > 1)
+    return restated.select(
+        "zone_id",
+        "ts",
+        "landings",
+        F.col("_first.at").alias("first_ingested_at"),
+        F.col("_last.at").alias("last_ingested_at"),
+        F.col("_first.ci").alias("first_carbon_intensity"),
+        F.col("_last.ci").alias("last_carbon_intensity"),
+        (F.col("_last.ci") - F.col("_first.ci")).alias("change_carbon_intensity"),
+        F.col("_first.cfe").alias("first_cfe"),
+        F.col("_last.cfe").alias("last_cfe"),
+        (F.col("_last.cfe") - F.col("_first.cfe")).alias("change_cfe"),
+    )

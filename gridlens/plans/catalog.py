@@ -480,3 +480,13 @@ def yearly_backfill(spark: SparkSession, root: str) -> DataFrame:
     table = job_folder(spark, "yearly_backfill")
     U.backfill_yearly(spark, _readings(spark, root), table)
     return U.read_backfill(spark, table)
+
+
+def zone_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of missing hours between readings, per zone."""
+    return Q.zone_gaps(_grid(spark, root))
+
+
+def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How restated zone-hours changed from their first to their latest landing."""
+    return Q.restatement_changes(_grid(spark, root))

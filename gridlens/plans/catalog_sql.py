@@ -379,3 +379,28 @@ SELECT country, year, month, count(*) AS rows,
 FROM ({NORMALIZED_GRID.replace('FROM grid_readings', ', Ingested_at AS ingested_at FROM grid_readings')})
 WHERE ts IS NOT NULL AND epoch_us(ingested_at) - epoch_us(ts) <= 7 * 24 * 3600 * 1000000::BIGINT
 GROUP BY 1, 2, 3"""
+
+ZONE_GAPS_SQL = """
+SELECT zone_id, prev + INTERVAL 1 HOUR AS gap_start, ts - INTERVAL 1 HOUR AS gap_end,
+       CAST(floor((epoch_us(ts) - epoch_us(prev)) / 3600000000) AS BIGINT) - 1 AS missing_hours
+FROM (SELECT zone_id, ts, lag(ts) OVER (PARTITION BY zone_id ORDER BY ts) AS prev
+      FROM (SELECT DISTINCT Zone_Id AS zone_id, Datetime__UTC_ AS ts FROM grid_readings WHERE Datetime__UTC_ IS NOT NULL))
+WHERE prev IS NOT NULL AND epoch_us(ts) - epoch_us(prev) > 3600000000"""
+
+RESTATEMENT_CHANGES_SQL = """
+WITH r AS (
+  SELECT Zone_Id AS zone_id, Datetime__UTC_ AS ts, Ingested_at AS at,
+         Carbon_intensity_gCO_eq_kWh__direct_ AS ci, Carbon_free_energy_percentage__CFE__ AS cfe,
+         row_number() OVER (PARTITION BY Zone_Id, Datetime__UTC_
+                            ORDER BY Ingested_at, Carbon_intensity_gCO_eq_kWh__direct_ NULLS FIRST,
+                                     Carbon_free_energy_percentage__CFE__ NULLS FIRST) AS first_rank,
+         row_number() OVER (PARTITION BY Zone_Id, Datetime__UTC_
+                            ORDER BY Ingested_at DESC, Carbon_intensity_gCO_eq_kWh__direct_ DESC NULLS LAST,
+                                     Carbon_free_energy_percentage__CFE__ DESC NULLS LAST) AS last_rank,
+         count(DISTINCT Ingested_at) OVER (PARTITION BY Zone_Id, Datetime__UTC_) AS landings
+  FROM grid_readings WHERE Datetime__UTC_ IS NOT NULL)
+SELECT f.zone_id, f.ts, f.landings, f.at AS first_ingested_at, l.at AS last_ingested_at,
+       f.ci AS first_carbon_intensity, l.ci AS last_carbon_intensity, l.ci - f.ci AS change_carbon_intensity,
+       f.cfe AS first_cfe, l.cfe AS last_cfe, l.cfe - f.cfe AS change_cfe
+FROM r f JOIN r l ON f.zone_id = l.zone_id AND f.ts = l.ts AND f.first_rank = 1 AND l.last_rank = 1
+WHERE f.landings > 1"""

@@ -73,22 +73,33 @@ def landed_schema(fmt: str) -> T.StructType:
     return S.GRID_SCHEMA
 
 
-def land(grid: DataFrame, root: str, formats: tuple[str, ...] = SUPPORTED_FORMATS, spread: int = 8) -> dict[str, str]:
+def land(
+    grid: DataFrame,
+    root: str,
+    formats: tuple[str, ...] = SUPPORTED_FORMATS,
+    max_rows_per_file: int = 5_000_000,
+) -> dict[str, str]:
     """Land readings as one dataset per country in each format under ``<root>/<format>``.
 
-    Each format is one partitioned write.  Rows are first spread over
-    (country, hash of the row mod `spread`), so a country is written by up
-    to `spread` tasks: the number of files stays bounded, and a country
-    holding a large share of rows is not left to a single task.
+    Rows are range-partitioned on (country, time) once: small countries share
+    a task, a country holding a large share of rows is split over several
+    tasks by time, and every file holds one country's readings in time order
+    (tight min/max statistics for later time filters).  The first format is
+    written from that layout; the others are copied from the landed files,
+    which are already one country per file, so the shuffle happens once.
+    File sizes are bounded by `max_rows_per_file`.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in grid.columns]), F.lit(spread))
-    spread_rows = grid.repartition(F.col(S.COUNTRY_COL), salt)
-    paths = {}
+    spark = grid.sparkSession
+    clustered = grid.repartitionByRange(F.col(S.COUNTRY_COL), F.col(S.TIME_COL))
+    paths: dict[str, str] = {}
+    source = clustered
     for fmt in formats:
         path = f"{root.rstrip('/')}/{fmt}"
-        data = csv_layout(spread_rows) if fmt == "csv" else spread_rows
-        write_format(data, path, fmt, partition_by=[S.COUNTRY_COL])
+        data = csv_layout(source) if fmt == "csv" else source
+        write_format(data, path, fmt, partition_by=[S.COUNTRY_COL], max_rows_per_file=max_rows_per_file)
         paths[fmt] = path
+        if source is clustered and fmt != "csv":
+            source = read_landed_format(spark, path, fmt)
     return paths
 
 

@@ -112,6 +112,7 @@ def write_csv(
     single_file: bool = False,
     order_by: list | tuple | None = None,
     partition_by: list | tuple | None = None,
+    max_rows_per_file: int | None = None,
 ) -> None:
     """Write CSV with a header to a folder, replacing what was there by default.
 
@@ -126,17 +127,28 @@ def write_csv(
     elif order_by:
         out = out.orderBy(*order_by)
     writer = out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_rows_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-def write_format(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", partition_by: list | tuple | None = None) -> None:
+def write_format(
+    df: DataFrame,
+    path: str,
+    fmt: str,
+    mode: str = "overwrite",
+    partition_by: list | tuple | None = None,
+    max_rows_per_file: int | None = None,
+) -> None:
     """Write one of the supported storage formats; CSV gets a header."""
     if fmt == "csv":
-        write_csv(df, path, mode, partition_by=partition_by)
+        write_csv(df, path, mode, partition_by=partition_by, max_rows_per_file=max_rows_per_file)
         return
     writer = df.write.mode(mode).format(spark_format(fmt))
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_rows_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -72,6 +72,8 @@ CASES = {
     "readings_upsert": (C.readings_upsert, Q.READINGS_UPSERT_SQL),
     "monthly_state_upsert": (C.monthly_state_upsert, Q.MONTHLY_STATE_SQL),
     "yearly_backfill": (C.yearly_backfill, Q.YEARLY_STATS_SQL),
+    "zone_gaps": (C.zone_gaps, Q.ZONE_GAPS_SQL),
+    "restatement_changes": (C.restatement_changes, Q.RESTATEMENT_CHANGES_SQL),
 }
 
 SLOW = {"land_formats": (C.land_formats, Q.LAND_FORMATS_SQL), "format_parity": (C.format_parity, Q.FORMAT_PARITY_SQL)}
