@@ -39,7 +39,24 @@ CURRENT_SCHEMA = T.StructType(
         T.StructField("ingested_at", T.TimestampNTZType()),
     ]
 )
-_PARTS = ("_year", "_month")
+
+
+def _layout(grain: str, buckets: int) -> list[tuple[str, Column]]:
+    """Partition columns of the current table: reading year and month (and day), and a zone bucket."""
+    if grain not in ("month", "day"):
+        raise ValueError(f"grain must be 'month' or 'day', got {grain!r}")
+    cols = [("_year", F.year(S.TS)), ("_month", F.month(S.TS))]
+    if grain == "day":
+        cols.append(("_day", F.dayofmonth(S.TS)))
+    if buckets > 1:
+        cols.append(("_bucket", F.pmod(F.xxhash64("zone_id"), F.lit(buckets)).cast("int")))
+    return cols
+
+
+def _with_layout(df: DataFrame, grain: str, buckets: int) -> DataFrame:
+    for name, expr in _layout(grain, buckets):
+        df = df.withColumn(name, expr)
+    return df
 
 
 def _winners(rows: DataFrame) -> DataFrame:
@@ -76,44 +93,57 @@ def _read_or_none(
         return None
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current readings table (empty when nothing was merged yet)."""
-    schema = T.StructType(list(CURRENT_SCHEMA) + [T.StructField(p, T.IntegerType()) for p in _PARTS])
+def _read_laid_out(spark: SparkSession, table: str, grain: str, buckets: int) -> DataFrame:
+    parts = [T.StructField(name, T.IntegerType()) for name, _ in _layout(grain, buckets)]
+    schema = T.StructType(list(CURRENT_SCHEMA) + parts)
     df = _read_or_none(spark, table, schema)
-    if df is None:
-        df = spark.createDataFrame([], schema)
-    return df.select(*CURRENT_SCHEMA.fieldNames())
+    return df if df is not None else spark.createDataFrame([], schema)
+
 
+def read_current(spark: SparkSession, table: str, grain: str = "month", buckets: int = 1) -> DataFrame:
+    """The current readings table (empty when nothing was merged yet)."""
+    return _read_laid_out(spark, table, grain, buckets).select(*CURRENT_SCHEMA.fieldNames())
 
-def merge_current(spark: SparkSession, batch: DataFrame, table: str) -> None:
+
+def merge_current(spark: SparkSession, batch: DataFrame, table: str, grain: str = "month", buckets: int = 1) -> None:
     """Merge a batch of current-table rows into the table stored at `table`.
 
-    Only the (year, month) partitions the batch touches are read and
-    rewritten.  Merging the same batch again leaves the table unchanged.
+    The table is partitioned by the reading's year and month (``grain="day"``
+    adds the day) and, with ``buckets`` > 1, by a hash bucket of the zone.
+    Only the partitions holding a key of the batch are read and rewritten:
+    their keys are collected (at most one per partition of the table) and
+    applied as a filter on the partition columns alone, which Spark resolves
+    against folder names before reading, and they are replaced by dynamic
+    partition overwrite.  On large tables a finer layout (days, zone buckets) keeps a
+    batch of late restatements from rewriting whole months.  Merging the same
+    batch again leaves the table unchanged.
     """
-    best = _winners(batch).withColumn(_PARTS[0], F.year(S.TS)).withColumn(_PARTS[1], F.month(S.TS))
-    # The touched partitions are (year, month) pairs, at most twelve per year of data.
-    touched = [(r[0], r[1]) for r in best.select(*_PARTS).distinct().collect()]
+    names = [name for name, _ in _layout(grain, buckets)]
+    # The batch's winners are written to the shared checkpoint folder once and reused.
+    best = _with_layout(_winners(batch), grain, buckets).checkpoint(eager=True)
+    part_key = F.concat_ws("/", *[F.col(n).cast("string") for n in names])
+    touched = [r[0] for r in best.select(part_key).distinct().collect()]
     if not touched:
         return
-    stored = read_current(spark, table)
-    cond = F.lit(False)
-    for y, m in touched:
-        cond = cond | ((F.year(S.TS) == y) & (F.month(S.TS) == m))
-    stored = stored.where(cond)
-    merged = _winners(stored.unionByName(best.select(*CURRENT_SCHEMA.fieldNames())))
-    merged = merged.withColumn(_PARTS[0], F.year(S.TS)).withColumn(_PARTS[1], F.month(S.TS))
+    stored = _read_laid_out(spark, table, grain, buckets).where(part_key.isin(touched))
+    merged = _with_layout(
+        _winners(stored.select(*CURRENT_SCHEMA.fieldNames()).unionByName(best.select(*CURRENT_SCHEMA.fieldNames()))),
+        grain,
+        buckets,
+    )
     # The merged rows are checkpointed before the partitions they were read from are replaced.
     merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*_PARTS)
+        .partitionBy(*names)
         .parquet(table)
     )
 
 
-def upsert_in_batches(spark: SparkSession, grid: DataFrame, table: str, batch: Column) -> None:
+def upsert_in_batches(
+    spark: SparkSession, grid: DataFrame, table: str, batch: Column, grain: str = "month", buckets: int = 1
+) -> None:
     """Merge stored readings into the current table one batch at a time, oldest batch first.
 
     `batch` labels each row's batch (for example the landing day or year);
@@ -122,7 +152,7 @@ def upsert_in_batches(spark: SparkSession, grid: DataFrame, table: str, batch: C
     labelled = grid.where(F.col(S.TIME_COL).isNotNull()).withColumn("_batch", batch)
     labels = sorted(r[0] for r in labelled.select("_batch").distinct().collect() if r[0] is not None)
     for label in labels:
-        merge_current(spark, current_rows(labelled.where(F.col("_batch") == label)), table)
+        merge_current(spark, current_rows(labelled.where(F.col("_batch") == label)), table, grain, buckets)
 
 
 # Versioned tables with commit records ---------------------------------------------------------

@@ -14,7 +14,15 @@ from gridlens import schema as S
 from gridlens.operators.normalize import normalize_stored, normalize_text
 from gridlens.operators.ranking import top_k
 from gridlens.operators.series import panel_points
-from gridlens.operators.summaries import focus_monthly_means, sort_yearly, yearly_stats
+from gridlens.operators.summaries import (
+    finish_state,
+    focus_monthly_means,
+    merge_state,
+    monthly_state,
+    sort_yearly,
+    yearly_stats,
+    yearly_stats_from_state,
+)
 from gridlens.sources.files import (
     CSV_READ_OPTIONS,
     SUPPORTED_FORMATS,
@@ -230,17 +238,37 @@ def monthly_report(spark: SparkSession, readings: DataFrame, out: str, focus: st
 def publish_report(spark: SparkSession, delivered: DataFrame, out: str, focus: str = S.FOCUS_COUNTRY, k: int = 5) -> DataFrame:
     """From delivered CSV text: yearly statistics of every country and the focus country's
     monthly means and rankings, all published; returns the yearly statistics read back."""
-    readings = normalize_text(delivered)
-    stats = yearly_stats(readings).persist()
-    monthly = focus_monthly_means(readings, focus).persist()
+    stats, monthly, state = yearly_and_focus_monthly(normalize_text(delivered), focus)
+    stats, monthly = stats.persist(), monthly.persist()
     publish_yearly(stats, out, f"{out}/documents")
     publish_monthly(monthly, out, f"{out}/documents", k)
-    stats.unpersist()
-    monthly.unpersist()
+    for cached in (stats, monthly, state):
+        cached.unpersist()
     return read_csv(spark, f"{out}/query_1", YEARLY_SCHEMA)
 
 
+def yearly_and_focus_monthly(readings: DataFrame, focus: str = S.FOCUS_COUNTRY) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Yearly statistics of every country and the focus country's monthly means from one scan.
+
+    The readings are reduced once to the mergeable monthly state per
+    (country, year, month) -- a few rows per country and month however large
+    the input -- which is kept in memory; both results are merged from it.
+    Returns (yearly, monthly, state); unpersist the state when done.
+    """
+    state = monthly_state(readings).persist()
+    yearly = yearly_stats_from_state(state)
+    keys = (S.YEAR, S.MONTH)
+    focus_state = state.where(F.col(S.COUNTRY) == F.lit(focus))
+    monthly = finish_state(merge_state(focus_state, keys), keys, stats=("avg",))
+    return yearly, monthly, state
+
+
 def dashboard_refresh(readings: DataFrame, panels: DataFrame, focus: str = S.FOCUS_COUNTRY) -> DataFrame:
-    """Every panel's chart points from the yearly (query_1) and focus monthly (query_2) results."""
-    return panel_points(panels, yearly_stats(readings), focus_monthly_means(readings, focus))
+    """Every panel's chart points from the yearly (query_1) and focus monthly (query_2) results,
+    both merged from one monthly state of the readings."""
+    state = monthly_state(readings)
+    keys = (S.YEAR, S.MONTH)
+    focus_state = state.where(F.col(S.COUNTRY) == F.lit(focus))
+    monthly = finish_state(merge_state(focus_state, keys), keys, stats=("avg",))
+    return panel_points(panels, yearly_stats_from_state(state), monthly)
 

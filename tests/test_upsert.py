@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from gridlens import schema as S
@@ -20,7 +22,8 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, U.CURRENT_SCHEMA)
 
 
-def test_restatement_replaces_and_rerun_changes_nothing(spark, folder):
+@pytest.mark.parametrize("grain, buckets", [("month", 1), ("day", 4)])
+def test_restatement_replaces_and_rerun_changes_nothing(spark, folder, grain, buckets):
     # Readings of one made-up zone and hour, landed three times.
     first = _rows(spark, [("Z-1", H, "Valmora", 100.0, 40.0, True, dt.datetime(2022, 3, 1, 6))])
     later = _rows(spark, [("Z-1", H, "Valmora", 120.0, 41.0, False, dt.datetime(2022, 5, 1))])
@@ -30,11 +33,11 @@ def test_restatement_replaces_and_rerun_changes_nothing(spark, folder):
         ("Z-2", H, "Valmora", 10.0, 20.0, False, dt.datetime(2022, 3, 2)),
     ])
     for batch in (first, later, earlier, tie):
-        U.merge_current(spark, batch, folder)
-    once = U.read_current(spark, folder).orderBy("zone_id").collect()
+        U.merge_current(spark, batch, folder, grain, buckets)
+    once = U.read_current(spark, folder, grain, buckets).orderBy("zone_id").collect()
     assert [(r.zone_id, r.carbon_intensity) for r in once] == [("Z-1", 120.0), ("Z-2", 10.0)]
-    U.merge_current(spark, later.union(tie), folder)
-    assert U.read_current(spark, folder).orderBy("zone_id").collect() == once
+    U.merge_current(spark, later.union(tie), folder, grain, buckets)
+    assert U.read_current(spark, folder, grain, buckets).orderBy("zone_id").collect() == once
 
 
 def test_state_batches_merge_exactly_once(spark, small, folder):
