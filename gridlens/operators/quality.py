@@ -42,19 +42,22 @@ def reading_quality(grid: DataFrame) -> DataFrame:
 def duplicate_readings(grid: DataFrame) -> DataFrame:
     """Per zone: rows, exact repeats (rows minus distinct rows) and restated hours.
 
-    Exact repeats share every column, so they also share (zone, hour).  The
-    table is hash-partitioned once on (zone, hour); both the distinct-row count
-    and the per-hour count of distinct landing times then run in that
-    partitioning with no further exchange of raw rows.  An hour spreads the
-    rows of even the largest zone over many tasks.
+    Copies of a row are first counted by a group-by on every column, which
+    Spark combines map-side: however many copies a row has, each input task
+    sends one row per distinct row into the shuffle.  The distinct rows are
+    then hash-partitioned once on (zone, hour); the per-landing-time and
+    per-hour counts both run in that partitioning.  Only per-hour rows reach
+    the final per-zone aggregate.
     """
     cols = grid.columns
-    by_hour = grid.repartition(S.ZONE_ID_COL, S.TIME_COL)
-    distinct_rows = by_hour.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_hour = distinct_rows.groupBy(S.ZONE_ID_COL, S.TIME_COL).agg(
-        F.sum("_n").alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.count_distinct(S.INGESTED_COL).alias("_landings"),
+    distinct_rows = grid.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).repartition(S.ZONE_ID_COL, S.TIME_COL)
+    per_landing = distinct_rows.groupBy(S.ZONE_ID_COL, S.TIME_COL, S.INGESTED_COL).agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    )
+    per_hour = per_landing.groupBy(S.ZONE_ID_COL, S.TIME_COL).agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum("_distinct").alias("_distinct"),
+        F.count(F.lit(1)).alias("_landings"),
     )
     return per_hour.groupBy(F.col(S.ZONE_ID_COL).alias("zone_id")).agg(
         F.sum("_rows").cast("bigint").alias("rows"),
@@ -149,16 +152,14 @@ def split_valid(delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
 def zone_gaps(grid: DataFrame) -> DataFrame:
     """Per zone, each stretch of missing hours between two of its readings.
 
-    Rows are hash-partitioned by zone once; the de-duplication of (zone,
-    hour) pairs and the time-ordered window then both run in that
-    partitioning.  After de-duplication a zone holds at most one row per hour
-    of the covered span, so each window partition stays bounded by the time
-    span however much data a zone carries.
+    (zone, hour) pairs are de-duplicated first, combined map-side, so repeats
+    and restatements never reach the window.  After that a zone holds at most
+    one row per hour of the covered span, so each window partition stays
+    bounded by the time span however much data a zone carries.
     """
     hours = (
         grid.where(F.col(S.TIME_COL).isNotNull())
         .select(F.col(S.ZONE_ID_COL).alias("zone_id"), F.col(S.TIME_COL).alias("ts"))
-        .repartition("zone_id")
         .distinct()
     )
     prev = F.lag("ts").over(Window.partitionBy("zone_id").orderBy("ts"))

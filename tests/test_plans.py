@@ -40,7 +40,10 @@ def test_no_python_in_query_plans(spark, small):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_duplicates_report_shuffles_raw_rows_once(spark, small):
-    plan = C.duplicate_readings_report(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning(Zone_Id") >= 1
-    assert plan.count("Exchange hashpartitioning(Zone_Id#") + plan.count("Exchange hashpartitioning(Zone_Id, ") <= 3
+def test_duplicates_report_collapses_copies_before_shuffling(spark, small):
+    plan = _plan(C.duplicate_readings_report(spark, small))
+    lines = [line.strip() for line in plan.splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(exchanges) == 3
+    # Below the first shuffle of raw rows sits a partial aggregate on all columns.
+    assert "HashAggregate" in lines[exchanges[-1] + 1]
