@@ -124,6 +124,16 @@ def monthly_means_from_batches(readings: DataFrame, batch: Column) -> DataFrame:
     return finish_state(merged, keys, stats=("avg",))
 
 
+def hour_of_day_profile(readings: DataFrame) -> DataFrame:
+    """Row count and means per country and UTC hour of day, over readings with a time."""
+    timed = readings.where(F.col(S.TS).isNotNull()).withColumn("hour", F.hour(S.TS))
+    return timed.groupBy(S.COUNTRY, "hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(S.CARBON).alias(S.AVG_CARBON),
+        F.avg(S.CFE).alias(S.AVG_CFE),
+    )
+
+
 def yearly_change(readings: DataFrame) -> DataFrame:
     """Each country's yearly means beside those of the previous calendar year."""
     means = monthly_means(

@@ -230,6 +230,7 @@ def yearly_stats(spark: SparkSession, root: str) -> DataFrame:
 def sort_yearly(spark: SparkSession, root: str) -> DataFrame:
     """Yearly statistics in (country, year) order with their 1-based position."""
     stats = A.yearly_stats(_readings(spark, root))
+    # One row per country and year, so numbering them in one ordered partition is cheap.
     order = Window.orderBy(*J.YEARLY_ORDER)
     return stats.select(F.row_number().over(order).cast("bigint").alias("position"), *stats.columns)
 
@@ -286,14 +287,7 @@ def yearly_change(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row count and means per country and UTC hour of day."""
-    grid = _grid(spark, root).where(F.col(S.TIME_COL).isNotNull())
-    readings = N.normalize_stored(grid).withColumn("hour", F.hour(S.TS))
-    out = readings.groupBy(S.COUNTRY, "hour").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg(S.CARBON).alias(S.AVG_CARBON),
-        F.avg(S.CFE).alias(S.AVG_CFE),
-    )
-    return out
+    return A.hour_of_day_profile(_readings(spark, root))
 
 
 def approx_yearly_quantiles(spark: SparkSession, root: str) -> DataFrame:

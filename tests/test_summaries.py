@@ -10,6 +10,7 @@ from gridlens.operators import ranking as R
 from gridlens.operators import summaries as A
 from gridlens.operators.normalize import normalize_text
 from pyspark.sql import functions as F
+from tests.conftest import assert_same_table
 
 # Nine readings made up for the test, as delivered text.
 EDGE_ROWS = [
@@ -110,7 +111,6 @@ def test_approx_quantiles_positions(spark, small):
 
 def test_approx_distinct_hours_bounds(spark, small):
     from gridlens.plans.catalog import approx_distinct_hours
-
     from gridlens.sources.files import read_table
 
     grid = read_table(spark, small, "grid_readings").where("Datetime__UTC_ IS NOT NULL")
@@ -125,3 +125,40 @@ def test_approx_distinct_hours_bounds(spark, small):
         assert r.rows == rows
         assert r.distinct_hours <= rows
         assert abs(r.distinct_hours - distinct) <= 0.05 * distinct
+
+
+# Monthly means of the focus country that appear in the published top-5 lists, rounded to two
+# decimals: (year, month, avg_carbon_intensity, avg_cfe).
+PUBLISHED_MONTHS = [
+    (2021, 11, 346.73, 33.08), (2021, 12, 329.30, 37.87), (2022, 1, 326.95, 36.60),
+    (2022, 2, 330.49, 38.98), (2022, 3, 347.36, 35.82), (2022, 10, 335.78, 39.17),
+    (2022, 12, 360.52, 35.84), (2023, 5, 203.49, 59.88), (2024, 3, 192.85, 60.92),
+    (2024, 4, 170.67, 66.25), (2024, 5, 158.24, 68.99), (2024, 6, 171.98, 65.49),
+    (2024, 7, 200.60, 57.94),
+]
+# The published orders of the four top-5 lists.
+PUBLISHED_ORDERS = {
+    ("avg_carbon_intensity", "highest"): [(2022, 12), (2022, 3), (2021, 11), (2022, 10), (2022, 2)],
+    ("avg_carbon_intensity", "lowest"): [(2024, 5), (2024, 4), (2024, 6), (2024, 3), (2024, 7)],
+    ("avg_cfe", "highest"): [(2024, 5), (2024, 4), (2024, 6), (2024, 3), (2023, 5)],
+    ("avg_cfe", "lowest"): [(2021, 11), (2022, 3), (2022, 12), (2022, 1), (2021, 12)],
+}
+
+
+def test_published_rankings_are_reproduced(spark):
+    monthly = spark.createDataFrame(PUBLISHED_MONTHS, "year INT, month INT, avg_carbon_intensity DOUBLE, avg_cfe DOUBLE")
+    both = R.extremes(monthly)
+    for (metric, direction), expected in PUBLISHED_ORDERS.items():
+        single = R.top_k(monthly, metric, 5, direction).orderBy("rank").collect()
+        assert [(r.year, r.month) for r in single] == expected
+        fanned = both.where((F.col("metric") == metric) & (F.col("direction") == direction)).orderBy("rank").collect()
+        assert [(r.year, r.month) for r in fanned] == expected
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from gridlens.plans.catalog import _readings
+
+    readings = _readings(spark, odd)
+    base = A.yearly_stats(readings).toPandas()
+    for parts in (1, 7, 31):
+        assert_same_table(A.yearly_stats(readings.repartition(parts)).toPandas(), base)
