@@ -175,22 +175,30 @@ def mismatches(left: DataFrame, right: DataFrame, keys: tuple[str, ...], rel_tol
 
 
 def format_parity(spark: SparkSession, grid: DataFrame, root: str, focus: str = S.FOCUS_COUNTRY) -> DataFrame:
-    """Land in every format, rerun the yearly and monthly queries on each, and count disagreements."""
+    """Land in every format, rerun the yearly and monthly queries on each, and count disagreements.
+
+    Both queries of one input are merged from the same monthly state, so each
+    format (and the direct input) is scanned once: the state's shuffle is
+    reused by the two answers within the single comparison plan.
+    """
     paths = land(grid, root)
-    direct = normalize_stored(grid)
-    answers = {
-        "yearly_stats": (yearly_stats(direct), (S.COUNTRY, S.YEAR)),
-        "monthly_means": (focus_monthly_means(direct, focus), (S.YEAR, S.MONTH)),
-    }
+
+    def answers_of(readings: DataFrame) -> dict[str, DataFrame]:
+        state = monthly_state(readings)
+        keys = (S.YEAR, S.MONTH)
+        focus_state = state.where(F.col(S.COUNTRY) == F.lit(focus))
+        return {
+            "yearly_stats": yearly_stats_from_state(state),
+            "monthly_means": finish_state(merge_state(focus_state, keys), keys, stats=("avg",)),
+        }
+
+    direct = answers_of(normalize_stored(grid))
+    keys_of = {"yearly_stats": (S.COUNTRY, S.YEAR), "monthly_means": (S.YEAR, S.MONTH)}
     parts = []
     for fmt, path in paths.items():
-        landed = read_landed_format(spark, path, fmt)
-        readings = normalize_stored(landed)
-        mine = {
-            "yearly_stats": yearly_stats(readings),
-            "monthly_means": focus_monthly_means(readings, focus),
-        }
-        for query, (expected, keys) in answers.items():
+        mine = answers_of(normalize_stored(read_landed_format(spark, path, fmt)))
+        for query, keys in keys_of.items():
+            expected = direct[query]
             parts.append(
                 mismatches(mine[query], expected, keys).select(
                     F.lit(fmt).alias("format"), F.lit(query).alias("query"), "result_rows", "mismatched_rows"
