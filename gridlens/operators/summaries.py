@@ -15,7 +15,19 @@ from gridlens import schema as S
 STATS = ("min", "max", "avg")
 
 
-def _stat(stat: str, measure: str) -> Column:
+def exact_mean(c: Column, scale: int) -> Column:
+    """Mean of values holding at most `scale` decimals, from an exact decimal sum.
+
+    The sum is exact whatever order rows arrive in, so the mean is the same
+    bit for bit on every run and engine; NULL when there are no values.
+    """
+    total = F.sum(c.cast(f"decimal({38 - scale}, {scale})")).cast("double")
+    return F.try_divide(total, F.count(c))
+
+
+def _stat(stat: str, measure: str, scale: int | None = None) -> Column:
+    if stat == "avg" and scale is not None:
+        return exact_mean(F.col(measure), scale).alias(f"avg_{measure}")
     fn = {"min": F.min, "max": F.max, "avg": F.avg, "sum": F.sum, "count": F.count}[stat]
     return fn(F.col(measure)).alias(f"{stat}_{measure}")
 
@@ -26,20 +38,26 @@ def summarize(
     measures: tuple[str, ...] = S.MEASURES,
     stats: tuple[str, ...] = STATS,
     row_count: str | None = None,
+    scale: int | None = None,
 ) -> DataFrame:
     """Per group: each statistic of each measure over its non-NULL values.
 
     Output columns are ``<stat>_<measure>`` in measure-major order; NULL keys
     form their own groups.  `row_count` adds the number of rows per group.
+    With `scale`, means come from an exact decimal sum of values holding at
+    most that many decimals (see `exact_mean`); by default they are plain
+    double means.
     """
     aggs = [F.count(F.lit(1)).alias(row_count)] if row_count else []
-    aggs += [_stat(stat, m) for m in measures for stat in stats]
+    aggs += [_stat(stat, m, scale) for m in measures for stat in stats]
     return readings.groupBy(*keys).agg(*aggs)
 
 
-def yearly_stats(readings: DataFrame, keys: tuple[str, ...] = (S.COUNTRY, S.YEAR)) -> DataFrame:
+def yearly_stats(
+    readings: DataFrame, keys: tuple[str, ...] = (S.COUNTRY, S.YEAR), scale: int | None = None
+) -> DataFrame:
     """Minimum, maximum and mean of both measures per country and year."""
-    return summarize(readings, keys)
+    return summarize(readings, keys, scale=scale)
 
 
 def sort_yearly(stats: DataFrame) -> DataFrame:

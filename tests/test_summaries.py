@@ -162,3 +162,20 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     base = A.yearly_stats(readings).toPandas()
     for parts in (1, 7, 31):
         assert_same_table(A.yearly_stats(readings.repartition(parts)).toPandas(), base)
+
+
+def test_exact_means_agree_with_plain_means(spark, small):
+    from gridlens.plans.catalog import _readings
+
+    readings = _readings(spark, small)
+    plain = {(r.country, r.year): r for r in A.yearly_stats(readings).collect()}
+    exact = A.yearly_stats(readings, scale=2).collect()
+    shuffled = {(r.country, r.year): r for r in A.yearly_stats(readings.repartition(13), scale=2).collect()}
+    assert len(exact) == len(plain)
+    for r in exact:
+        p = plain[(r.country, r.year)]
+        assert r == shuffled[(r.country, r.year)]
+        if p.avg_cfe is None:
+            assert r.avg_cfe is None
+        else:
+            assert r.avg_cfe == pytest.approx(p.avg_cfe, rel=1e-12)
