@@ -237,7 +237,12 @@ def merge_daily_states(spark: SparkSession, grid: DataFrame, table: str, group:
     Days are merged a landing year (or month, with ``group="month"``) at a
     time; each commit records the days it holds.
     """
+    # The readings are scanned once: their per-day states (one row per landing
+    # day, country and month, bounded by the calendar, not by the data volume)
+    # are checkpointed to the shared folder, and every merge reads from there.
     states = daily_states(grid).withColumn("_group", F.substring("batch", 1, 4 if group == "year" else 7))
+    states = states.checkpoint(eager=True)
+    # One group per landing year (or month): a few dozen values at most.
     groups = sorted(r[0] for r in states.select("_group").distinct().collect() if r[0] is not None)
     for g in groups:
         merge_state_batches(spark, states.where(F.col("_group") == g).drop("_group"), table)
@@ -256,6 +261,7 @@ def committed_years(spark: SparkSession, table: str) -> set[str]:
     commits = _commits(spark, table)
     if commits is None:
         return set()
+    # One commit record per calendar year of the data.
     return {r[0] for r in commits.select("key").collect()}
 
 
