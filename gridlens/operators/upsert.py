@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from gridlens import schema as S
 from gridlens.operators.normalize import normalize_stored
-from gridlens.operators.summaries import merge_state, to_state, yearly_stats
+from gridlens.operators.summaries import merge_state, monthly_state, to_state, yearly_stats_from_state
 
 # Current readings -----------------------------------------------------------------------------
 
@@ -268,15 +268,18 @@ def committed_years(spark: SparkSession, table: str) -> set[str]:
 def backfill_yearly(spark: SparkSession, readings: DataFrame, table: str, stop_after: int | None = None) -> list[str]:
     """Recompute yearly statistics one year at a time, ascending with the NULL year last.
 
-    Each year replaces its own partition of the table at `table`/data and is
-    then committed; a later run skips committed years.  `stop_after` ends the
-    run after that many years (a planned stop).  Returns the years done now.
+    The readings are scanned once per run, into the mergeable monthly state
+    (one row per country and month, bounded by the calendar), which is
+    checkpointed to the shared folder.  Each year's statistics are then merged
+    from that state, replace the year's own partition of the table at
+    `table`/data, and are committed; a later run skips committed years.
+    `stop_after` ends the run after that many years (a planned stop).
+    Returns the years done now.
     """
+    state = monthly_state(readings).checkpoint(eager=True)
     # Distinct years are bounded by the calendar span of the data.
-    years = sorted(r[0] for r in readings.select(S.YEAR).distinct().collect() if r[0] is not None)
-    todo = [str(y) for y in years]
-    if readings.where(F.col(S.YEAR).isNull()).limit(1).count():
-        todo.append("null")
+    years = sorted({r[0] for r in state.select(S.YEAR).distinct().collect()}, key=lambda y: (y is None, y or 0))
+    todo = ["null" if y is None else str(y) for y in years]
     done = committed_years(spark, table)
     ran = []
     for key in todo:
@@ -284,15 +287,8 @@ def backfill_yearly(spark: SparkSession, readings: DataFrame, table: str, stop_a
             continue
         if stop_after is not None and len(ran) >= stop_after:
             break
-        if key == "null":
-            rows = readings.where(F.col(S.TS).isNull())
-        else:
-            y = int(key)
-            rows = readings.where(
-                (F.col(S.TS) >= F.make_timestamp_ntz(F.lit(y), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
-                & (F.col(S.TS) < F.make_timestamp_ntz(F.lit(y + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
-            )
-        stats = yearly_stats(rows)
+        year = F.col(S.YEAR).isNull() if key == "null" else F.col(S.YEAR) == int(key)
+        stats = yearly_stats_from_state(state.where(year))
         (
             stats.select(*YEARLY_SCHEMA.fieldNames())
             .write.mode("overwrite")
