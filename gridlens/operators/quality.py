@@ -92,7 +92,8 @@ def country_spellings(grid: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"))
     folded = counts.withColumn("folded", F.lower(strip_space("spelling")))
     w = Window.partitionBy("folded").orderBy(F.col("rows").desc(), F.col("spelling").asc())
-    main = folded.withColumn("main_spelling", F.first("spelling").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    main = folded.withColumn("main_spelling", F.first("spelling").over(whole))
     return main.select(
         "spelling", "folded", "rows", "main_spelling",
         (F.col("spelling") != F.col("main_spelling")).alias("is_variant"),

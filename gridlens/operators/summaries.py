@@ -106,7 +106,12 @@ def merge_state(states: DataFrame, keys: list[str] | tuple[str, ...], measures:
     return states.groupBy(*keys).agg(*aggs)
 
 
-def finish_state(states: DataFrame, keys: list[str] | tuple[str, ...], measures: tuple[str, ...] = S.MEASURES, stats: tuple[str, ...] = STATS) -> DataFrame:
+def finish_state(
+    states: DataFrame,
+    keys: list[str] | tuple[str, ...],
+    measures: tuple[str, ...] = S.MEASURES,
+    stats: tuple[str, ...] = STATS,
+) -> DataFrame:
     """Turn merged states into statistics; a mean is sum over its own count, NULL when 0."""
     cols = [F.col(k) for k in keys]
     for m in measures:

@@ -157,13 +157,21 @@ def mismatches(left: DataFrame, right: DataFrame, keys: tuple[str, ...], rel_tol
     NULLs agree.  Returns one row: (result_rows of `left`, mismatched_rows).
     """
     values = [c for c in left.columns if c not in keys]
-    l = left.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(v).alias(f"l_{v}") for v in values], F.lit(True).alias("_l"))
-    r = right.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)], *[F.col(v).alias(f"r_{v}") for v in values], F.lit(True).alias("_r"))
+    mine = left.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        *[F.col(v).alias(f"l_{v}") for v in values],
+        F.lit(True).alias("_l"),
+    )
+    theirs = right.select(
+        *[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)],
+        *[F.col(v).alias(f"r_{v}") for v in values],
+        F.lit(True).alias("_r"),
+    )
     cond = None
     for i in range(len(keys)):
         c = F.col(f"_k{i}").eqNullSafe(F.col(f"_r{i}"))
         cond = c if cond is None else cond & c
-    joined = l.join(r, cond, "full_outer")
+    joined = mine.join(theirs, cond, "full_outer")
     same = F.lit(True)
     for v in values:
         same = same & _close(F.col(f"l_{v}"), F.col(f"r_{v}"), rel_tol)
