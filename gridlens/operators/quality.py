@@ -204,3 +204,49 @@ def restatement_changes(grid: DataFrame) -> DataFrame:
         F.col("_last.cfe").alias("last_cfe"),
         (F.col("_last.cfe") - F.col("_first.cfe")).alias("change_cfe"),
     )
+
+
+def estimated_share(grid: DataFrame) -> DataFrame:
+    """Per country, year and estimation method: estimated rows and their share of all the
+    country-year's rows.
+
+    One aggregation per (country, year, estimated, method), combined map-side;
+    the country-year totals come from a window over those few aggregated rows.
+    """
+    counts = grid.groupBy(
+        F.col(S.COUNTRY_COL).alias(S.COUNTRY),
+        year_of(S.TIME_COL).alias(S.YEAR),
+        F.col(S.ESTIMATED_COL).alias("_estimated"),
+        F.col(S.ESTIMATION_METHOD_COL).alias("method"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    totals = F.sum("_n").over(Window.partitionBy(S.COUNTRY, S.YEAR))
+    with_totals = counts.withColumn("rows", totals.cast("bigint"))
+    estimated = with_totals.where(F.col("_estimated"))
+    return estimated.select(
+        S.COUNTRY,
+        S.YEAR,
+        "method",
+        F.col("_n").alias("estimated_rows"),
+        "rows",
+        (F.col("_n") / F.col("rows")).alias("share"),
+    )
+
+
+def zone_monthly_coverage(grid: DataFrame) -> DataFrame:
+    """Per zone and calendar month: hours with a reading over the hours in the month."""
+    hours = grid.where(F.col(S.TIME_COL).isNotNull()).select(
+        F.col(S.ZONE_ID_COL).alias("zone_id"),
+        year_of(S.TIME_COL).alias(S.YEAR),
+        month_of(S.TIME_COL).alias(S.MONTH),
+        S.TIME_COL,
+    )
+    present = hours.groupBy("zone_id", S.YEAR, S.MONTH).agg(F.count_distinct(S.TIME_COL).alias("hours_present"))
+    in_month = (F.dayofmonth(F.last_day(F.make_date(S.YEAR, S.MONTH, F.lit(1)))) * 24).cast("int")
+    return present.select(
+        "zone_id",
+        S.YEAR,
+        S.MONTH,
+        "hours_present",
+        in_month.alias("hours_in_month"),
+        (F.col("hours_present") / in_month).alias("coverage"),
+    )

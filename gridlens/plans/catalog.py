@@ -484,3 +484,13 @@ def zone_gaps(spark: SparkSession, root: str) -> DataFrame:
 def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
     """How restated zone-hours changed from their first to their latest landing."""
     return Q.restatement_changes(_grid(spark, root))
+
+
+def estimated_share_report(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated rows and their share per country, year and estimation method."""
+    return Q.estimated_share(_grid(spark, root))
+
+
+def zone_monthly_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's hours with a reading, per zone."""
+    return Q.zone_monthly_coverage(_grid(spark, root))

@@ -405,3 +405,20 @@ SELECT f.zone_id, f.ts, f.landings, f.at AS first_ingested_at, l.at AS last_inge
        f.cfe AS first_cfe, l.cfe AS last_cfe, l.cfe - f.cfe AS change_cfe
 FROM r f JOIN r l ON f.zone_id = l.zone_id AND f.ts = l.ts AND f.first_rank = 1 AND l.last_rank = 1
 WHERE f.landings > 1"""
+
+ESTIMATED_SHARE_REPORT_SQL = """
+WITH c AS (
+  SELECT Country AS country, CAST(year(Datetime__UTC_) AS INTEGER) AS year, Data_estimated AS est,
+         Data_estimation_method AS method, count(*) AS n
+  FROM grid_readings GROUP BY 1, 2, 3, 4),
+t AS (SELECT *, sum(n) OVER (PARTITION BY country, year) AS rows FROM c)
+SELECT country, year, method, n AS estimated_rows, CAST(rows AS BIGINT) AS rows, n / rows AS share
+FROM t WHERE est"""
+
+ZONE_MONTHLY_COVERAGE_SQL = """
+SELECT Zone_Id AS zone_id, CAST(year(Datetime__UTC_) AS INTEGER) AS year, CAST(month(Datetime__UTC_) AS INTEGER) AS month,
+       count(DISTINCT Datetime__UTC_) AS hours_present,
+       CAST(day(last_day(make_date(year(Datetime__UTC_), month(Datetime__UTC_), 1))) * 24 AS INTEGER) AS hours_in_month,
+       count(DISTINCT Datetime__UTC_) / (day(last_day(make_date(year(Datetime__UTC_), month(Datetime__UTC_), 1))) * 24) AS coverage
+FROM grid_readings WHERE Datetime__UTC_ IS NOT NULL
+GROUP BY Zone_Id, year(Datetime__UTC_), month(Datetime__UTC_)"""

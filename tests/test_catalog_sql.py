@@ -74,6 +74,8 @@ CASES = {
     "yearly_backfill": (C.yearly_backfill, Q.YEARLY_STATS_SQL),
     "zone_gaps": (C.zone_gaps, Q.ZONE_GAPS_SQL),
     "restatement_changes": (C.restatement_changes, Q.RESTATEMENT_CHANGES_SQL),
+    "estimated_share_report": (C.estimated_share_report, Q.ESTIMATED_SHARE_REPORT_SQL),
+    "zone_monthly_coverage": (C.zone_monthly_coverage, Q.ZONE_MONTHLY_COVERAGE_SQL),
 }
 
 SLOW = {"land_formats": (C.land_formats, Q.LAND_FORMATS_SQL), "format_parity": (C.format_parity, Q.FORMAT_PARITY_SQL)}
