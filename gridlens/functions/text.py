@@ -47,10 +47,17 @@ def is_decimal_text(c: Column | str) -> Column:
     return strip_space(c).rlike(DECIMAL_PATTERN)
 
 
-def parse_measure(c: Column | str) -> Column:
-    """Read measure text as DOUBLE; bad text ('n/a', '-', '42,10', '') gives NULL."""
+def parse_measure(c: Column | str, dtype: str = "double") -> Column:
+    """Read measure text as DOUBLE (or ``dtype="float"`` for 32-bit floats).
+
+    Bad text ('n/a', '-', '42,10', '') gives NULL.  Keep one type per job:
+    a float widened to double carries binary noise (121.24 becomes
+    121.23999786376953), so floats and doubles of the same reading differ.
+    """
+    if dtype not in ("double", "float"):
+        raise ValueError(f"dtype must be 'double' or 'float', got {dtype!r}")
     trimmed = strip_space(c)
-    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast(dtype))
 
 
 def is_utc_time_text(c: Column | str) -> Column:

@@ -90,12 +90,17 @@ def extension_of(path: str) -> str | None:
     return path.rsplit(".", 1)[1] if "." in path else None
 
 
-def read_landed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_landed(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, root: str | None = None
+) -> DataFrame:
     """Read a landed file, picking the reader from the text after its last dot.
 
-    Anything but exactly 'csv', 'avro' or 'parquet' raises a ValueError that
-    names the supported formats.
+    `path` is resolved under `root` when one is given (for example
+    ``hdfs://namenode:8020/data``).  Anything but exactly 'csv', 'avro' or
+    'parquet' raises a ValueError that names the supported formats.
     """
+    if root is not None:
+        path = f"{root.rstrip('/')}/{path.lstrip('/')}"
     ext = extension_of(path)
     if ext not in SUPPORTED_FORMATS:
         raise ValueError(

@@ -103,3 +103,12 @@ def test_calendar_starts(spark):
     assert rows[0] == (dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), 8784)
     assert rows[1] == (dt.datetime(2021, 1, 1), dt.datetime(2021, 12, 1), 8760)
     assert rows[2][0] is None and rows[2][1] is None
+
+
+def test_parse_measure_as_float(spark):
+    df = spark.createDataFrame([(" 121.24 ",), ("n/a",)], "t STRING")
+    row = df.select(parse_measure("t", "float").alias("f")).collect()
+    assert df.select(parse_measure("t", "float")).schema[0].dataType.typeName() == "float"
+    assert row[0].f == pytest.approx(121.24, rel=1e-6) and row[1].f is None
+    with pytest.raises(ValueError):
+        parse_measure("t", "decimal")

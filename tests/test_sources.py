@@ -93,3 +93,10 @@ def test_landing_round_trips_every_format(spark, odd, folder):
         back = J.read_landed_format(spark, path, fmt)
         same = back.toDF(*grid.columns)
         assert same.exceptAll(grid).count() == 0 and grid.exceptAll(same).count() == 0, fmt
+
+
+def test_read_landed_under_a_root(spark, small, folder):
+    grid = IO.read_table(spark, small, "grid_readings")
+    IO.write_format(grid.limit(10), f"{folder}/valmora/valmora_dataset.parquet", "parquet")
+    back = IO.read_landed(spark, "/valmora/valmora_dataset.parquet", root=folder)
+    assert back.count() == 10 and back.columns == grid.columns
