@@ -51,19 +51,21 @@ def normalize_text(
     country: str = "country",
     carbon: str = "carbon_intensity_direct",
     cfe: str = "cfe_percentage",
+    dtype: str = "double",
 ) -> DataFrame:
     """Map readings delivered as CSV text to the common schema.
 
     Time text is read as UTC when shaped ``yyyy-MM-dd HH:mm:ss`` or
     ``yyyy-MM-ddTHH:mm:ss.SSSZ``; measure text is trimmed and read as a plain
-    decimal number.  Anything else becomes NULL instead of failing the job.
-    The country is kept exactly as delivered.
+    decimal number (DOUBLE, or FLOAT with ``dtype="float"``).  Anything else
+    becomes NULL instead of failing the job.  The country is kept exactly as
+    delivered.
     """
     out = df.select(
         parse_utc_time(F.col(f"`{time}`")).alias(S.TS),
         F.col(f"`{country}`").alias(S.COUNTRY),
-        parse_measure(F.col(f"`{carbon}`")).alias(S.CARBON),
-        parse_measure(F.col(f"`{cfe}`")).alias(S.CFE),
+        parse_measure(F.col(f"`{carbon}`"), dtype).alias(S.CARBON),
+        parse_measure(F.col(f"`{cfe}`"), dtype).alias(S.CFE),
     )
     return _with_calendar(out)
 
