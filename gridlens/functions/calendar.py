@@ -41,8 +41,23 @@ def month_start(year: Column | str, month: Column | str) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from start to end; time zone free for TIMESTAMP_NTZ."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Microseconds from start to end of two TIMESTAMP_NTZ values.
+
+    Built from the day-time interval of the subtraction, which ignores the
+    session time zone; ``timestamp_diff`` would pass through it and lose or
+    gain an hour across a daylight-saving change.
+    """
+    interval = _col(end) - _col(start)
+
+    def part(unit: str) -> Column:
+        return F.extract(F.lit(unit), interval)
+
+    return (
+        part("DAY").cast("long") * 86_400_000_000
+        + part("HOUR").cast("long") * HOUR_MICROS
+        + part("MINUTE").cast("long") * 60_000_000
+        + (part("SECOND") * 1_000_000).cast("long")
+    )
 
 
 def hours_in_year(year: Column | str) -> Column:

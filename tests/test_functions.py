@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from gridlens.functions import (
     hours_in_year,
+    micros_between,
     month_start,
     parse_date_text,
     parse_measure,
@@ -112,3 +113,17 @@ def test_parse_measure_as_float(spark):
     assert row[0].f == pytest.approx(121.24, rel=1e-6) and row[1].f is None
     with pytest.raises(ValueError):
         parse_measure("t", "decimal")
+
+
+def test_micros_between_ignores_the_session_time_zone(spark):
+    # 02:00 on 2021-03-14 does not exist in New York; UTC readings must not notice.
+    df = spark.sql(
+        "SELECT timestamp_ntz'2021-03-14 02:00:00' AS a, timestamp_ntz'2021-05-01 12:00:44.5' AS b"
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(micros_between("a", "b")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == int((dt.datetime(2021, 5, 1, 12, 0, 44, 500000) - dt.datetime(2021, 3, 14, 2)).total_seconds() * 1e6)
