@@ -76,16 +76,16 @@ def parse_utc_time(c: Column | str) -> Column:
     c = _col(c)
     iso = c.rlike(ISO_UTC_TIME_PATTERN)
     seconds = F.when(iso, F.substring(c, 18, 6)).otherwise(F.substring(c, 18, 2))
-    seconds = seconds.cast("decimal(8,6)")
+    seconds = seconds.try_cast("decimal(8,6)")
     stamp = F.try_make_timestamp_ntz(
-        F.substring(c, 1, 4).cast("int"),
-        F.substring(c, 6, 2).cast("int"),
-        F.substring(c, 9, 2).cast("int"),
-        F.substring(c, 12, 2).cast("int"),
-        F.substring(c, 15, 2).cast("int"),
+        F.substring(c, 1, 4).try_cast("int"),
+        F.substring(c, 6, 2).try_cast("int"),
+        F.substring(c, 9, 2).try_cast("int"),
+        F.substring(c, 12, 2).try_cast("int"),
+        F.substring(c, 15, 2).try_cast("int"),
         seconds,
     )
-    hour_ok = F.substring(c, 12, 2).cast("int") < 24
+    hour_ok = F.substring(c, 12, 2).try_cast("int") < 24
     second_ok = seconds < 60
     return F.when((c.rlike(SPACED_TIME_PATTERN) | iso) & hour_ok & second_ok, stamp)
 
