@@ -97,3 +97,21 @@ def test_query_matches_sql_odd(spark, odd, name):
 def test_landing_queries_match_sql(spark, odd, name):
     query, sql = SLOW[name]
     assert_same_table(query(spark, odd).toPandas(), duck(odd).execute(sql).df())
+
+
+TIME_SENSITIVE = (
+    "late_arrivals_report", "zone_gaps", "normalize_csv", "parse_date", "hour_of_day_profile",
+    "monthly_means_merged", "monthly_state_upsert", "restatement_changes", "filter_time_range",
+)
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_ignore_the_session_time_zone(spark, odd, name):
+    query, sql = CASES[name]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = query(spark, odd).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same_table(got, duck(odd).execute(sql).df())
