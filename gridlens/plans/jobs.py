@@ -89,18 +89,19 @@ def land(
 ) -> dict[str, str]:
     """Land readings as one dataset per country in each format under ``<root>/<format>``.
 
-    Rows are range-partitioned on (country, time) once: small countries share
-    a task, a country holding a large share of rows is split over several
-    tasks by time, and every file holds one country's readings in time order
-    (tight min/max statistics for later time filters).  The row's position in
-    its input partition breaks ties, so even many identical copies of one row
-    spread over several tasks.  The first format is
-    written from that layout; the others are copied from the landed files,
-    which are already one country per file, so the shuffle happens once.
-    File sizes are bounded by `max_rows_per_file`.
+    Rows are rebalanced by country once: adaptive execution hash-partitions
+    them, joins small countries into shared tasks and splits a country (or
+    a group of identical copies) holding a large share of rows over several
+    tasks.  The partitioning is deterministic, so a lost executor's share is
+    simply recomputed.  Each task sorts its rows by (country, time), so every
+    file holds one country's readings in time order (tight min/max statistics
+    for later time filters).  The first format is written from that layout;
+    the others are copied from the landed files, which are already one
+    country per file, so the shuffle happens once.  File sizes are bounded by
+    `max_rows_per_file`.
     """
     spark = grid.sparkSession
-    clustered = grid.repartitionByRange(F.col(S.COUNTRY_COL), F.col(S.TIME_COL), F.monotonically_increasing_id())
+    clustered = grid.hint("rebalance", S.COUNTRY_COL).sortWithinPartitions(S.COUNTRY_COL, S.TIME_COL)
     paths: dict[str, str] = {}
     source = clustered
     for fmt in formats:
