@@ -119,11 +119,13 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str, grain: str
     batch again leaves the table unchanged.
     """
     names = [name for name, _ in _layout(grain, buckets)]
-    # The batch's winners are written to the shared checkpoint folder once and reused.
-    best = _with_layout(_winners(batch), grain, buckets).checkpoint(eager=True)
+    # The batch's winners are kept for the two passes over them; they derive
+    # from the batch alone, so a lost cached block is simply recomputed.
+    best = _with_layout(_winners(batch), grain, buckets).persist()
     part_key = F.concat_ws("/", *[F.col(n).cast("string") for n in names])
     touched = [r[0] for r in best.select(part_key).distinct().collect()]
     if not touched:
+        best.unpersist()
         return
     stored = _read_laid_out(spark, table, grain, buckets).where(part_key.isin(touched))
     merged = _with_layout(
@@ -139,6 +141,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str, grain: str
         .partitionBy(*names)
         .parquet(table)
     )
+    best.unpersist()
 
 
 def upsert_in_batches(
