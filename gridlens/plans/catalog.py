@@ -445,9 +445,7 @@ def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
     """Bad delivered rows with their reason; good rows land normalised beside them."""
     out = job_folder(spark, "quarantine_bad_readings")
-    good, bad = Q.split_valid(_csv(spark, root))
-    good.write.mode("overwrite").parquet(f"{out}/readings")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    J.quarantine(_csv(spark, root), f"{out}/readings", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

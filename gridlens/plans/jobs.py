@@ -6,12 +6,14 @@ while several outputs are written from them, and releases them at the end.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens import schema as S
 from gridlens.operators.normalize import normalize_stored, normalize_text
+from gridlens.operators.quality import rejection_reason
 from gridlens.operators.ranking import top_k
 from gridlens.operators.series import panel_points
 from gridlens.operators.summaries import (
@@ -291,3 +293,16 @@ def dashboard_refresh(readings: DataFrame, panels: DataFrame, focus: str = S.FOC
     monthly = finish_state(merge_state(focus_state, keys), keys, stats=("avg",))
     return panel_points(panels, yearly_stats_from_state(state), monthly)
 
+
+
+def quarantine(delivered: DataFrame, readings_table: str, quarantine_table: str) -> None:
+    """Validate delivered CSV text: good rows to `readings_table` normalised, bad rows with
+    their reason to `quarantine_table`, every input row in exactly one of them.
+
+    Rows are tagged once and kept (memory, spilling to disk) while both tables
+    are written, so the text is scanned and checked once.
+    """
+    tagged = delivered.withColumn("reason", rejection_reason()).persist(StorageLevel.MEMORY_AND_DISK)
+    normalize_text(tagged.where(F.col("reason").isNull())).write.mode("overwrite").parquet(readings_table)
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_table)
+    tagged.unpersist()
