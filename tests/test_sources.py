@@ -100,3 +100,20 @@ def test_read_landed_under_a_root(spark, small, folder):
     IO.write_format(grid.limit(10), f"{folder}/valmora/valmora_dataset.parquet", "parquet")
     back = IO.read_landed(spark, "/valmora/valmora_dataset.parquet", root=folder)
     assert back.count() == 10 and back.columns == grid.columns
+
+
+def test_documents_reject_unknown_modes(spark, folder):
+    df = spark.createDataFrame([(1,)], "a INT")
+    with pytest.raises(ValueError, match="overwrite"):
+        IO.write_documents(df, "query_1", folder, mode="ignore")
+    with pytest.raises(ValueError, match="root folder"):
+        IO.write_documents(df, "query_1")
+
+
+def test_landed_csv_with_other_headers_is_rejected(spark, small, folder):
+    # A landed CSV file made up for the test, whose columns stand in another order.
+    landed = J.csv_layout(IO.read_table(spark, small, "grid_readings").limit(5))
+    shuffled = landed.select(*reversed(landed.columns)).drop(S.COUNTRY_HEADER)
+    IO.write_csv(shuffled, f"{folder}/Country=Valmora")
+    with pytest.raises(Exception):
+        J.read_landed_format(spark, folder, "csv").collect()
