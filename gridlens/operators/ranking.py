@@ -97,3 +97,24 @@ def peak_per_group(
     """The one row of each group with the highest metric, the smaller tie-breakers on equal values."""
     ranked = rank_within(df, partition, metric, 1, "highest", ties)
     return ranked.drop("rank")
+
+
+def cleanest_windows(hourly: DataFrame, hours: int = 4) -> DataFrame:
+    """Per country and UTC day, the start of the `hours` consecutive hours of lowest mean.
+
+    `hourly` holds one row per (country, ts) with ``avg_carbon_intensity``.
+    Windows lie within one day and need every hour present; equal means go to
+    the earlier start.  Each window partition is one country-day, at most 24
+    rows, whatever the data volume.
+    """
+    day = hourly.withColumn("date", F.to_date(S.TS)).withColumn("_hour", F.hour(S.TS))
+    frame = Window.partitionBy(S.COUNTRY, "date").orderBy("_hour").rangeBetween(0, hours - 1)
+    windows = day.select(
+        S.COUNTRY,
+        "date",
+        F.col(S.TS).alias("window_start"),
+        F.count(F.lit(1)).over(frame).alias("_hours"),
+        F.avg(S.AVG_CARBON).over(frame).alias(S.AVG_CARBON),
+    ).where(F.col("_hours") == hours)
+    best = rank_within(windows, (S.COUNTRY, "date"), S.AVG_CARBON, 1, "lowest", ("window_start",))
+    return best.select(S.COUNTRY, "date", "window_start", S.AVG_CARBON)

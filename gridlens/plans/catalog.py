@@ -492,3 +492,12 @@ def estimated_share_report(spark: SparkSession, root: str) -> DataFrame:
 def zone_monthly_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of each month's hours with a reading, per zone."""
     return Q.zone_monthly_coverage(_grid(spark, root))
+
+
+def cleanest_window_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and day, the start of the four cleanest consecutive hours."""
+    grid = _grid(spark, root).where(
+        F.col(S.COUNTRY_COL).isNotNull() & F.col(S.TIME_COL).isNotNull() & F.col(S.CARBON_COL).isNotNull()
+    )
+    hourly = N.normalize_stored(grid).groupBy(S.COUNTRY, S.TS).agg(F.avg(S.CARBON).alias(S.AVG_CARBON))
+    return R.cleanest_windows(hourly)

@@ -422,3 +422,19 @@ SELECT Zone_Id AS zone_id, CAST(year(Datetime__UTC_) AS INTEGER) AS year, CAST(m
        count(DISTINCT Datetime__UTC_) / (day(last_day(make_date(year(Datetime__UTC_), month(Datetime__UTC_), 1))) * 24) AS coverage
 FROM grid_readings WHERE Datetime__UTC_ IS NOT NULL
 GROUP BY Zone_Id, year(Datetime__UTC_), month(Datetime__UTC_)"""
+
+CLEANEST_WINDOW_PER_DAY_SQL = """
+WITH h AS (
+  SELECT Country AS country, Datetime__UTC_ AS ts, avg(Carbon_intensity_gCO_eq_kWh__direct_) AS a
+  FROM grid_readings
+  WHERE Country IS NOT NULL AND Datetime__UTC_ IS NOT NULL AND Carbon_intensity_gCO_eq_kWh__direct_ IS NOT NULL
+  GROUP BY 1, 2),
+w AS (
+  SELECT country, CAST(ts AS DATE) AS date, ts AS window_start,
+         count(*) OVER f AS hours, avg(a) OVER f AS avg_carbon_intensity
+  FROM h
+  WINDOW f AS (PARTITION BY country, CAST(ts AS DATE) ORDER BY hour(ts) RANGE BETWEEN CURRENT ROW AND 3 FOLLOWING))
+SELECT country, date, window_start, avg_carbon_intensity FROM (
+  SELECT *, row_number() OVER (PARTITION BY country, date ORDER BY avg_carbon_intensity, window_start) AS r
+  FROM w WHERE hours = 4)
+WHERE r = 1"""

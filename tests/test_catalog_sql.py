@@ -76,6 +76,7 @@ CASES = {
     "restatement_changes": (C.restatement_changes, Q.RESTATEMENT_CHANGES_SQL),
     "estimated_share_report": (C.estimated_share_report, Q.ESTIMATED_SHARE_REPORT_SQL),
     "zone_monthly_coverage": (C.zone_monthly_coverage, Q.ZONE_MONTHLY_COVERAGE_SQL),
+    "cleanest_window_per_day": (C.cleanest_window_per_day, Q.CLEANEST_WINDOW_PER_DAY_SQL),
 }
 
 SLOW = {"land_formats": (C.land_formats, Q.LAND_FORMATS_SQL), "format_parity": (C.format_parity, Q.FORMAT_PARITY_SQL)}
