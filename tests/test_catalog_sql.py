@@ -103,6 +103,7 @@ def test_landing_queries_match_sql(spark, odd, name):
 TIME_SENSITIVE = (
     "late_arrivals_report", "zone_gaps", "normalize_csv", "parse_date", "hour_of_day_profile",
     "monthly_means_merged", "monthly_state_upsert", "restatement_changes", "filter_time_range",
+    "cleanest_window_per_day", "lowest_carbon_hours",
 )
 
 
