@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, decontamination, token_counts
+from gridlens.llm import bpe, decontamination, quality, sharding, simhash, token_counts
 from gridlens.session import job_folder
 from gridlens.sources.files import read_table
 
@@ -55,3 +55,25 @@ def document_token_counts(spark: SparkSession, tables: str, limit: int = 1024) -
         token_counts.token_count(F.col("text"), tokenizer_path()).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and the smallest doc_id among its near duplicates."""
+    groups = simhash.near_duplicates(read_table(spark, tables, "documents"), size=4, distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in eight shards of equal row counts that keep equal texts together."""
+    return sharding.shard(read_table(spark, tables, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its quality features and whether every rule keeps it."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    rules = quality.ordered(docs)
+    base = quality.passes(list(quality.BASE_RULES))
+    features = quality.with_features(docs).drop("text")
+    return features.withColumn("base_failed", ~base).withColumn("kept", quality.passes(rules))
