@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, decontamination, quality, sharding, simhash, token_counts
+from gridlens.llm import bpe, class_lm, decontamination, language_id, quality, sharding, simhash, token_counts
 from gridlens.session import job_folder
 from gridlens.sources.files import read_table
 
@@ -77,3 +77,37 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     base = quality.passes(list(quality.BASE_RULES))
     features = quality.with_features(docs).drop("text")
     return features.withColumn("base_failed", ~base).withColumn("kept", quality.passes(rules))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by its id's checksum."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, log10 probabilities by a class-based model and by single words; one fold of seven is held out."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    model = class_lm.train(docs.where(_fold(7) != 2))
+    return class_lm.score(docs, model).select(
+        "doc_id",
+        F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, the language of its text; one fold of four is held out from training."""
+    docs = read_table(spark, tables, "documents")
+    model = language_id.train(docs.where(_fold(4) != 2))
+    found = docs.select("doc_id", language_id.identify(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id",
+        F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        "found.near",
+    )
