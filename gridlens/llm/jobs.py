@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, class_lm, decontamination, language_id, quality, sharding, simhash, token_counts
+from gridlens.llm import bpe, class_lm, decontamination, language_id, licenses, lines, quality, sharding, simhash, token_counts
 from gridlens.session import job_folder
 from gridlens.sources.files import read_table
 
@@ -111,3 +111,14 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
         "found.score",
         "found.near",
     )
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Every licence notice in the documents, with its licence and similarity."""
+    return licenses.license_notices(read_table(spark, tables, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text without lines that recur across documents, and how many it lost."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return lines.drop_recurring_lines(docs)

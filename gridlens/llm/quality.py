@@ -17,6 +17,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.llm.expressions import let
+
 SYMBOLS = "[#*$%&|<>]"
 
 #: Insults in English web text; a document with several different ones is rejected.
@@ -29,11 +31,6 @@ INSULTS = (
 POSITION_BITS = 28
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of a value that is computed once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def words(text: Column) -> Column:
     """Words of a text: runs of characters other than spaces and \\t \\n \\v \\f \\r; a null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), "")
@@ -52,7 +49,7 @@ def n_symbols(text: Column) -> Column:
 def n_dup_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\\n"), lambda line: line.rlike("[^ \\t-\\r]"))
-    return _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("bigint"))
+    return let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("bigint"))
 
 
 def n_repeat_words(w: Column) -> Column:
@@ -94,11 +91,11 @@ def n_repeat_words(w: Column) -> Column:
         return F.aggregate(steps, F.lit(0).cast("bigint"), lambda total, step: total + step)
 
     def count(w: Column) -> Column:
-        found = _let(F.sort_array(keys(w)), same_hash)
-        again = _let(windows(w, found), repeated)
-        return _let(F.sort_array(again["at"]), covered)
+        found = let(F.sort_array(keys(w)), same_hash)
+        again = let(windows(w, found), repeated)
+        return let(F.sort_array(again["at"]), covered)
 
-    return _let(w, count)
+    return let(w, count)
 
 
 def n_insults(w: Column) -> Column:
@@ -150,7 +147,7 @@ def with_features(docs: DataFrame) -> DataFrame:
 def rejected(rule: Rule) -> Column:
     """Whether a rule rejects a document, straight from its text."""
     text = F.col("text")
-    return _let(words(text), lambda w: rule.rejects(*(FEATURES[name](text, w) for name in rule.features)))
+    return let(words(text), lambda w: rule.rejects(*(FEATURES[name](text, w) for name in rule.features)))
 
 
 def ordered(docs: DataFrame, rules: tuple[Rule, ...] = RULES, share: float = 0.05, most: int = 2000) -> list[Rule]:
