@@ -1,10 +1,10 @@
 """Lines that recur across documents, found with a log-template tree.
 
-A line is read as a template, as log lines are.  Words with a digit are variable
-fields.  A tree of fixed depth sorts lines by their number of words and their
-leading words.  In each of its leaves, positions where most lines agree are
-constant and the others are variable; a line that has enough of the constant words
-belongs to the leaf's template, any other line is a template of its own.
+A line is read as a template, as log lines are.  Numbers are variable fields.  A
+tree of fixed depth sorts lines by their number of words and their leading
+words.  In leaves with many different lines, positions where most of them agree
+are constant and the others are variable; a line that has enough of the constant
+words belongs to the leaf's template, any other line is a template of its own.
 
 A template recurs when several different texts have it and it takes many words
 in them together.  Recurring lines stay in the first document and are dropped from the
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.stored import stored
 
-VARIABLE = "<*>"
+#: Different lines from which a leaf gets a template of its own.
+MANY = 10
 #: Leading words by which the tree branches, below the number of words.
 DEPTH = 3
 #: A position is constant if so many of its leaf's lines agree, and a line belongs to
@@ -36,26 +37,32 @@ def _split(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, at, words) of each line; words with a digit are variable."""
+    """(doc_id, text_key, at, words) of each line; every number reads 0."""
     lines = docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), F.posexplode(_split(F.col("text"))).alias("at", "line"))
-    masked = F.regexp_replace(F.trim(F.regexp_replace("line", r"\s+", " ")), r"[^ ]*[0-9][^ ]*", VARIABLE)
-    return lines.select("doc_id", "text_key", "at", F.split(masked, " ").alias("words"))
+    return lines.select("doc_id", "text_key", "at", F.split(F.regexp_replace("line", "[0-9]+", "0"), " ").alias("words"))
 
 
 def _leaf(words: Column) -> Column:
     return F.xxhash64(F.size(words), F.slice(words, 1, DEPTH))
 
 
-def _leaf_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(leaf, template) of leaves with different lines: the constant words, null where they vary."""
-    mixed = lines.groupBy("leaf").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("leaf")
-    words = _lines(docs).select("text_key", _leaf(F.col("words")).alias("leaf"), "words").join(mixed, "leaf", "left_semi")
+def _general_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(text_key, at, general): the lines that belong to their leaf's template.
+
+    The leaves with many different lines are few, so mostly they are broadcast and
+    only their own lines are moved.
+    """
+    many = stored(lines.groupBy("leaf", "own").count().groupBy("leaf").count().where(F.col("count") >= MANY).select("leaf"), "line_leaves")
+    words = _lines(docs).select("text_key", "at", _leaf(F.col("words")).alias("leaf"), "words").join(many, "leaf", "left_semi")
+    words = stored(words.distinct(), "leaf_lines")
     each = words.select("leaf", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").count()
     most = each.groupBy("leaf", "place").agg(F.max(F.struct("count", "word")).alias("most"), F.sum("count").alias("n"))
     constant = F.when(F.col("most.count") >= AGREE * F.col("n"), F.col("most.word"))
     template = most.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", constant.alias("word")))).alias("t"))
     steady = F.size(F.filter("t", lambda x: x["word"].isNotNull())) >= AGREE * F.size("t")
-    return template.where(steady).select("leaf", F.col("t.word").alias("template"))
+    matched = words.join(template.where(steady), "leaf")
+    shared = F.aggregate(F.zip_with("words", "t", lambda a, b: F.when(a == b["word"], 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
+    return matched.where(shared >= AGREE * F.size("words")).select("text_key", "at", F.col("leaf").alias("general"))
 
 
 def recurring_lines(docs: DataFrame, min_words: int = 4, min_total: int = 100) -> DataFrame:
@@ -70,12 +77,8 @@ def recurring_lines(docs: DataFrame, min_words: int = 4, min_total: int = 100) -
     )
     first = F.min(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1))).alias("doc_id")
     lines = stored(own.groupBy("text_key", "at", "n", "leaf", "own").agg(first), "lines")
-    templates = stored(_leaf_templates(docs, lines), "line_templates")
-
-    matched = _lines(docs).select("text_key", "at", _leaf(F.col("words")).alias("leaf"), "words").join(templates, "leaf")
-    shared = F.aggregate(F.zip_with("words", "template", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
-    matched = matched.where(shared >= AGREE * F.size("words")).select("text_key", "at", F.col("leaf").alias("general")).distinct()
-    lines = lines.join(matched, ["text_key", "at"], "left").withColumn("template", F.coalesce("general", "own"))
+    general = stored(_general_lines(docs, lines), "general_lines")
+    lines = lines.join(general, ["text_key", "at"], "left").withColumn("template", F.coalesce("general", "own"))
 
     by_text = lines.groupBy("template", "text_key").agg(F.max("n").alias("n"), F.min("doc_id").alias("doc_id"))
     recurring = (
