@@ -44,25 +44,22 @@ def duplicate_readings(grid: DataFrame) -> DataFrame:
 
     Copies of a row are first counted by a group-by on every column, which
     Spark combines map-side: however many copies a row has, each input task
-    sends one row per distinct row into the shuffle.  The distinct rows are
-    then hash-partitioned once on (zone, hour); the per-landing-time and
-    per-hour counts both run in that partitioning.  Only per-hour rows reach
-    the final per-zone aggregate.
+    sends one row per distinct row into the shuffle.  The counts per
+    hour and zone combine map-side too, so the readings without a time of
+    a large zone never meet in one task.
     """
     cols = grid.columns
-    distinct_rows = grid.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).repartition(S.ZONE_ID_COL, S.TIME_COL)
-    per_landing = distinct_rows.groupBy(S.ZONE_ID_COL, S.TIME_COL, S.INGESTED_COL).agg(
-        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
-    )
-    per_hour = per_landing.groupBy(S.ZONE_ID_COL, S.TIME_COL).agg(
-        F.sum("_rows").alias("_rows"),
-        F.sum("_distinct").alias("_distinct"),
-        F.count(F.lit(1)).alias("_landings"),
+    distinct_rows = grid.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    landed = F.col(S.INGESTED_COL)
+    per_hour = distinct_rows.groupBy(S.ZONE_ID_COL, S.TIME_COL).agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        ((F.min(landed) < F.max(landed)) | (F.count(landed).between(1, F.count(F.lit(1)) - 1))).alias("_restated"),
     )
     return per_hour.groupBy(F.col(S.ZONE_ID_COL).alias("zone_id")).agg(
         F.sum("_rows").cast("bigint").alias("rows"),
         (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("exact_repeats"),
-        F.count_if(F.col(S.TIME_COL).isNotNull() & (F.col("_landings") > 1)).alias("restated_hours"),
+        F.count_if(F.col(S.TIME_COL).isNotNull() & F.col("_restated")).alias("restated_hours"),
     )
 
 

@@ -35,10 +35,10 @@ def top_k(
 ) -> DataFrame:
     """The k rows with the highest (or lowest) metric, with a 1-based rank.
 
-    Rows with a NULL metric or NULL tie-breaker are left out; equal metrics go
+    Rows with a NULL or NaN metric or a NULL tie-breaker are left out; equal metrics go
     to the smaller tie-breakers, in order.
     """
-    cond = F.col(metric).isNotNull()
+    cond = F.col(metric).isNotNull() & ~F.isnan(metric)
     for c in required:
         cond = cond & F.col(c).isNotNull()
     order = [_order(metric, direction)] + [F.col(c).asc() for c in ties]
@@ -58,7 +58,7 @@ def rank_within(
 ) -> DataFrame:
     """Per group of `partition`, the k rows with the highest (or lowest) metric, ranked from 1."""
     w = Window.partitionBy(*partition).orderBy(_order(metric, direction), *[F.col(c).asc() for c in ties])
-    return df.where(F.col(metric).isNotNull()).withColumn("rank", F.row_number().over(w)).where(
+    return df.where(F.col(metric).isNotNull() & ~F.isnan(metric)).withColumn("rank", F.row_number().over(w)).where(
         F.col("rank") <= k
     )
 

@@ -89,7 +89,9 @@ def _read_or_none(
         if recursive:
             reader = reader.option("recursiveFileLookup", "true")
         return reader.load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -150,12 +152,14 @@ def upsert_in_batches(
     """Merge stored readings into the current table one batch at a time, oldest batch first.
 
     `batch` labels each row's batch (for example the landing day or year);
-    the batch labels are collected, so choose a label with few values.
+    the batch labels are collected, so choose a label with few values.  Rows
+    without a label are the oldest batch.
     """
     labelled = grid.where(F.col(S.TIME_COL).isNotNull()).withColumn("_batch", batch)
-    labels = sorted(r[0] for r in labelled.select("_batch").distinct().collect() if r[0] is not None)
+    labels = sorted((r[0] for r in labelled.select("_batch").distinct().collect()), key=lambda x: (x is not None, x))
     for label in labels:
-        merge_current(spark, current_rows(labelled.where(F.col("_batch") == label)), table, grain, buckets)
+        rows = labelled.where(F.col("_batch").eqNullSafe(F.lit(label)))
+        merge_current(spark, current_rows(rows), table, grain, buckets)
 
 
 # Versioned tables with commit records ---------------------------------------------------------
@@ -229,9 +233,9 @@ def merge_state_batches(spark: SparkSession, batch_states: DataFrame, table: str
 
 
 def daily_states(grid: DataFrame) -> DataFrame:
-    """Monthly state of each landing day's readings, labelled by the day."""
+    """Monthly state of each landing day's readings, labelled by the day ("none" without a landing time)."""
     readings = normalize_stored(grid, extra={"ingested_at": S.INGESTED_COL})
-    return to_state(readings.withColumn("batch", F.to_date("ingested_at").cast("string")), ("batch",) + STATE_KEYS)
+    return to_state(readings.withColumn("batch", F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none"))), ("batch",) + STATE_KEYS)
 
 
 def merge_daily_states(spark: SparkSession, grid: DataFrame, table: str, group: str = "year") -> None:

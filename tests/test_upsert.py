@@ -69,3 +69,11 @@ def test_upsert_batches_equal_latest_rows(spark, odd, folder):
     U.upsert_in_batches(spark, grid, folder, F.year(S.INGESTED_COL))
     got = U.read_current(spark, folder)
     assert got.count() == grid.where("Datetime__UTC_ IS NOT NULL").select("Zone_Id", "Datetime__UTC_").distinct().count()
+
+
+def test_rows_without_a_batch_label_are_merged_first(spark, small, folder):
+    grid = read_table(spark, small, "grid_readings").limit(200)
+    unlabelled = grid.withColumn(S.INGESTED_COL, F.lit(None).cast("timestamp_ntz"))
+    U.upsert_in_batches(spark, unlabelled, f"{folder}/current", F.year(S.INGESTED_COL))
+    keys = unlabelled.where(F.col(S.TIME_COL).isNotNull()).select(S.ZONE_ID_COL, S.TIME_COL).distinct().count()
+    assert U.read_current(spark, f"{folder}/current").count() == keys
