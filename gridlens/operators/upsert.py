@@ -3,8 +3,9 @@
 Spark's file sources have no MERGE, so each table uses the layout that makes
 its merge cheap and safe to repeat:
 
-* current readings are partitioned by (year, month) of the reading hour; a
-  batch rewrites only the partitions it touches (dynamic partition overwrite);
+* current readings are partitioned by the month (or day) of the reading hour;
+  a batch writes new copies of the partitions it touches beside the old ones,
+  and one commit record switches readers to them;
 * the monthly state is small and written as numbered versions, each carrying
   a ledger of the batches it includes, so a batch is merged exactly once even
   when a run is repeated after a stop;
@@ -17,8 +18,10 @@ run stopped half way leaves no visible partial state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,22 +44,27 @@ CURRENT_SCHEMA = T.StructType(
 )
 
 
-def _layout(grain: str, buckets: int) -> list[tuple[str, Column]]:
-    """Partition columns of the current table: reading year and month (and day), and a zone bucket."""
+#: Every partition of the current table, the folder that holds it, and the table's layout.
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("part", T.StringType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("grain", T.StringType()),
+        T.StructField("buckets", T.IntegerType()),
+    ]
+)
+
+
+def _partition_key(grain: str, buckets: int) -> Column:
+    """Name of a reading's partition: its year and month (and day), and a hash bucket of its zone."""
     if grain not in ("month", "day"):
         raise ValueError(f"grain must be 'month' or 'day', got {grain!r}")
-    cols = [("_year", F.year(S.TS)), ("_month", F.month(S.TS))]
+    fields = [F.coalesce(F.year(S.TS).cast("string"), F.lit("none")), F.month(S.TS)]
     if grain == "day":
-        cols.append(("_day", F.dayofmonth(S.TS)))
+        fields.append(F.dayofmonth(S.TS))
     if buckets > 1:
-        cols.append(("_bucket", F.pmod(F.xxhash64("zone_id"), F.lit(buckets)).cast("int")))
-    return cols
-
-
-def _with_layout(df: DataFrame, grain: str, buckets: int) -> DataFrame:
-    for name, expr in _layout(grain, buckets):
-        df = df.withColumn(name, expr)
-    return df
+        fields.append(F.pmod(F.xxhash64("zone_id"), F.lit(buckets)))
+    return F.concat_ws("-", *[f.cast("string") for f in fields])
 
 
 def _winners(rows: DataFrame) -> DataFrame:
@@ -95,70 +103,92 @@ def _read_or_none(
         return None
 
 
-def _read_laid_out(spark: SparkSession, table: str, grain: str, buckets: int) -> DataFrame:
-    parts = [T.StructField(name, T.IntegerType()) for name, _ in _layout(grain, buckets)]
-    schema = T.StructType(list(CURRENT_SCHEMA) + parts)
-    df = _read_or_none(spark, table, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+def _manifest(spark: SparkSession, table: str) -> dict[str, Row]:
+    """The committed manifest rows by partition: one per calendar period and zone bucket."""
+    commits = _commits(spark, table)
+    latest = commits.orderBy(F.desc("version")).first() if commits is not None else None
+    if latest is None:
+        return {}
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/manifests/{latest.key}").collect()
+    return {row.part: row for row in rows}
+
 
+def _read_partitions(spark: SparkSession, table: str, partitions: list[Row]) -> DataFrame:
+    if not partitions:
+        return spark.createDataFrame([], CURRENT_SCHEMA)
+    return spark.read.schema(CURRENT_SCHEMA).parquet(*[f"{table}/data/{p.folder}/part={p.part}" for p in partitions])
 
-def read_current(spark: SparkSession, table: str, grain: str = "month", buckets: int = 1) -> DataFrame:
-    """The current readings table (empty when nothing was merged yet)."""
-    return _read_laid_out(spark, table, grain, buckets).select(*CURRENT_SCHEMA.fieldNames())
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current readings table as last committed (empty when nothing was merged yet)."""
+    return _read_partitions(spark, table, list(_manifest(spark, table).values()))
 
 
 def merge_current(spark: SparkSession, batch: DataFrame, table: str, grain: str = "month", buckets: int = 1) -> None:
     """Merge a batch of current-table rows into the table stored at `table`.
 
     The table is partitioned by the reading's year and month (``grain="day"``
-    adds the day) and, with ``buckets`` > 1, by a hash bucket of the zone.
-    Only the partitions holding a key of the batch are read and rewritten:
-    their keys are collected (at most one per partition of the table) and
-    applied as a filter on the partition columns alone, which Spark resolves
-    against folder names before reading, and they are replaced by dynamic
-    partition overwrite.  On large tables a finer layout (days, zone buckets) keeps a
-    batch of late restatements from rewriting whole months.  Merging the same
-    batch again leaves the table unchanged.
+    adds the day) and, with ``buckets`` > 1, by a hash bucket of the zone.  The
+    first merge fixes this layout; another one raises ValueError.  On large
+    tables a finer layout keeps a batch of late restatements from rewriting
+    whole months.
+
+    Only the partitions holding a key of the batch are read, and their merged
+    rows go to a new folder.  Readers see them once the commit record is
+    written, so a merge stopped at any point leaves the table as it was and
+    can be run again.  Merging the same batch again leaves the rows unchanged.
+    Replaced partitions stay on disk for readers that still use them;
+    `replaced_partitions` lists them.  Only one merge may run at a time.
     """
-    names = [name for name, _ in _layout(grain, buckets)]
-    # The batch's winners are kept for the two passes over them; they derive
-    # from the batch alone, so a lost cached block is simply recomputed.
-    best = _with_layout(_winners(batch), grain, buckets).persist()
-    part_key = F.concat_ws("/", *[F.col(n).cast("string") for n in names])
-    touched = [r[0] for r in best.select(part_key).distinct().collect()]
+    key = _partition_key(grain, buckets)
+    manifest = _manifest(spark, table)
+    for held in manifest.values():
+        if (held.grain, held.buckets) != (grain, buckets):
+            raise ValueError(
+                f"{table} is laid out by grain={held.grain!r}, buckets={held.buckets}; got {grain!r}, {buckets}"
+            )
+    touched = [r[0] for r in batch.select(key).distinct().collect()]
     if not touched:
-        best.unpersist()
         return
-    stored = _read_laid_out(spark, table, grain, buckets).where(part_key.isin(touched))
-    merged = _with_layout(
-        _winners(stored.select(*CURRENT_SCHEMA.fieldNames()).unionByName(best.select(*CURRENT_SCHEMA.fieldNames()))),
-        grain,
-        buckets,
-    )
-    # The merged rows are checkpointed before the partitions they were read from are replaced.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*names)
-        .parquet(table)
-    )
-    best.unpersist()
+    stored = _read_partitions(spark, table, [manifest[part] for part in touched if part in manifest])
+    merged = _winners(stored.unionByName(batch.select(*CURRENT_SCHEMA.fieldNames()))).withColumn("part", key)
+    folder = uuid.uuid4().hex
+    # Rebalancing gives each partition few files, and splits a large one over several tasks.
+    merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{table}/data/{folder}")
+    kept = [tuple(held) for part, held in manifest.items() if part not in set(touched)]
+    rows = kept + [(part, folder, grain, buckets) for part in touched]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{table}/manifests/{folder}")
+    _commit(spark, table, _latest_version(spark, table) + 1, folder)
+
+
+def replaced_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """Folders below `table` that earlier commits used and the latest one does not."""
+    commits = _commits(spark, table)
+    if commits is None:
+        return spark.createDataFrame([], "path string")
+    # One short key per merge.
+    keys = [r.key for r in commits.orderBy("version").collect()]
+    path = F.concat(F.lit("data/"), "folder", F.lit("/part="), "part").alias("path")
+    every = spark.read.schema(MANIFEST_SCHEMA).parquet(*[f"{table}/manifests/{key}" for key in keys])
+    latest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/manifests/{keys[-1]}")
+    return every.select(path).distinct().join(latest.select(path), "path", "left_anti")
 
 
-def upsert_in_batches(
-    spark: SparkSession, grid: DataFrame, table: str, batch: Column, grain: str = "month", buckets: int = 1
-) -> None:
-    """Merge stored readings into the current table one batch at a time, oldest batch first.
+def upsert_in_batches(spark: SparkSession, grid: DataFrame, table: str, grain: str = "month", buckets: int = 1) -> None:
+    """Merge stored readings into the current table one landing year at a time, oldest first.
 
-    `batch` labels each row's batch (for example the landing day or year);
-    the batch labels are collected, so choose a label with few values.  Rows
-    without a label are the oldest batch.
+    Readings without a landing time are the oldest batch.  Each batch is a
+    range of landing times, which the scan can use to skip row groups.
     """
-    labelled = grid.where(F.col(S.TIME_COL).isNotNull()).withColumn("_batch", batch)
-    labels = sorted((r[0] for r in labelled.select("_batch").distinct().collect()), key=lambda x: (x is not None, x))
-    for label in labels:
-        rows = labelled.where(F.col("_batch").eqNullSafe(F.lit(label)))
+    landed = F.col(S.INGESTED_COL)
+    timed = grid.where(F.col(S.TIME_COL).isNotNull())
+    years = sorted((r[0] for r in timed.select(F.year(landed)).distinct().collect()), key=lambda y: (y is not None, y))
+    for year in years:
+        if year is None:
+            rows = timed.where(landed.isNull())
+        else:
+            start, end = (F.expr(f"make_timestamp_ntz({y}, 1, 1, 0, 0, 0)") for y in (year, year + 1))
+            rows = timed.where((landed >= start) & (landed < end))
         merge_current(spark, current_rows(rows), table, grain, buckets)
 
 
@@ -326,5 +356,6 @@ __all__ = [
     "read_backfill",
     "read_current",
     "read_state",
+    "replaced_partitions",
     "upsert_in_batches",
 ]

@@ -456,7 +456,7 @@ def readings_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current readings, one row per zone and hour, merged batch by batch of landing year."""
     table = job_folder(spark, "readings_upsert")
     grid = _grid(spark, root)
-    U.upsert_in_batches(spark, grid, table, F.year(S.INGESTED_COL))
+    U.upsert_in_batches(spark, grid, table)
     return U.read_current(spark, table)
 
 

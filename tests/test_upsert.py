@@ -34,10 +34,40 @@ def test_restatement_replaces_and_rerun_changes_nothing(spark, folder, grain, bu
     ])
     for batch in (first, later, earlier, tie):
         U.merge_current(spark, batch, folder, grain, buckets)
-    once = U.read_current(spark, folder, grain, buckets).orderBy("zone_id").collect()
+    once = U.read_current(spark, folder).orderBy("zone_id").collect()
     assert [(r.zone_id, r.carbon_intensity) for r in once] == [("Z-1", 120.0), ("Z-2", 10.0)]
     U.merge_current(spark, later.union(tie), folder, grain, buckets)
-    assert U.read_current(spark, folder, grain, buckets).orderBy("zone_id").collect() == once
+    assert U.read_current(spark, folder).orderBy("zone_id").collect() == once
+
+
+def test_stopped_merge_leaves_the_table_whole(spark, folder, monkeypatch):
+    # Readings of made-up zones: the second batch touches the first one's month.
+    first = _rows(spark, [("Z-1", H, "Valmora", 100.0, 40.0, True, H), ("Z-2", H, "Valmora", 90.0, 41.0, True, H)])
+    second = _rows(spark, [("Z-1", H, "Valmora", 120.0, 41.0, False, dt.datetime(2022, 5, 1))])
+    U.merge_current(spark, first, folder)
+    before = U.read_current(spark, folder).orderBy("zone_id").collect()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(U, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            U.merge_current(spark, second, folder)
+    assert U.read_current(spark, folder).orderBy("zone_id").collect() == before
+
+    U.merge_current(spark, second, folder)
+    after = U.read_current(spark, folder).orderBy("zone_id").collect()
+    assert [(r.zone_id, r.carbon_intensity) for r in after] == [("Z-1", 120.0), ("Z-2", 90.0)]
+    assert U.replaced_partitions(spark, folder).count() == 1
+
+
+def test_another_layout_is_refused_before_writing(spark, folder):
+    batch = _rows(spark, [("Z-1", H, "Valmora", 100.0, 40.0, True, H), ("Z-1", None, "Valmora", 1.0, 2.0, True, H)])
+    U.merge_current(spark, batch, folder, "month")
+    with pytest.raises(ValueError, match="grain='month'"):
+        U.merge_current(spark, batch, folder, "day")
+    assert U.read_current(spark, folder).count() == 2
 
 
 def test_state_batches_merge_exactly_once(spark, small, folder):
@@ -66,7 +96,7 @@ def test_backfill_resumes_after_stop(spark, odd, folder):
 
 def test_upsert_batches_equal_latest_rows(spark, odd, folder):
     grid = read_table(spark, odd, "grid_readings")
-    U.upsert_in_batches(spark, grid, folder, F.year(S.INGESTED_COL))
+    U.upsert_in_batches(spark, grid, folder)
     got = U.read_current(spark, folder)
     assert got.count() == grid.where("Datetime__UTC_ IS NOT NULL").select("Zone_Id", "Datetime__UTC_").distinct().count()
 
@@ -74,6 +104,6 @@ def test_upsert_batches_equal_latest_rows(spark, odd, folder):
 def test_rows_without_a_batch_label_are_merged_first(spark, small, folder):
     grid = read_table(spark, small, "grid_readings").limit(200)
     unlabelled = grid.withColumn(S.INGESTED_COL, F.lit(None).cast("timestamp_ntz"))
-    U.upsert_in_batches(spark, unlabelled, f"{folder}/current", F.year(S.INGESTED_COL))
+    U.upsert_in_batches(spark, unlabelled, f"{folder}/current")
     keys = unlabelled.where(F.col(S.TIME_COL).isNotNull()).select(S.ZONE_ID_COL, S.TIME_COL).distinct().count()
     assert U.read_current(spark, f"{folder}/current").count() == keys
