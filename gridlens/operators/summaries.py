@@ -7,7 +7,7 @@ partial row per group and input partition crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens import schema as S
@@ -162,14 +162,11 @@ def yearly_change(readings: DataFrame) -> DataFrame:
     means = monthly_means(
         readings.where(F.col(S.COUNTRY).isNotNull() & F.col(S.YEAR).isNotNull()), (S.COUNTRY, S.YEAR)
     )
-    prev = means.select(
-        F.col(S.COUNTRY),
-        (F.col(S.YEAR) + 1).alias(S.YEAR),
-        F.col(S.AVG_CARBON).alias("prev_avg_carbon_intensity"),
-        F.col(S.AVG_CFE).alias("prev_avg_cfe"),
-    )
-    joined = means.join(prev, [S.COUNTRY, S.YEAR], "left")
-    return joined.select(
+    years = Window.partitionBy(S.COUNTRY).orderBy(S.YEAR)
+    follows = F.lag(S.YEAR).over(years) == F.col(S.YEAR) - 1
+    return means.withColumns(
+        {f"prev_{mean}": F.when(follows, F.lag(mean).over(years)) for mean in (S.AVG_CARBON, S.AVG_CFE)}
+    ).select(
         S.COUNTRY,
         S.YEAR,
         S.AVG_CARBON,

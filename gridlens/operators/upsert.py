@@ -67,12 +67,12 @@ def _partition_key(grain: str, buckets: int) -> Column:
     return F.concat_ws("-", *[f.cast("string") for f in fields])
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """One row per (zone_id, ts): the latest landing wins; on equal landing times the
+def latest_rows(rows: DataFrame, *also: str) -> DataFrame:
+    """One row per zone_id, ts and the columns `also`: the latest landing wins; on equal landing times the
     greater carbon intensity, then the greater CFE (NULL lowest), then the rest."""
     best = F.max(F.struct("ingested_at", S.CARBON, S.CFE, "data_estimated", S.COUNTRY)).alias("w")
-    return rows.groupBy("zone_id", S.TS).agg(best).select(
-        "zone_id", S.TS, "w." + S.COUNTRY, "w." + S.CARBON, "w." + S.CFE, "w.data_estimated", "w.ingested_at"
+    return rows.groupBy("zone_id", S.TS, *also).agg(best).select(
+        "zone_id", S.TS, *also, "w." + S.COUNTRY, "w." + S.CARBON, "w." + S.CFE, "w.data_estimated", "w.ingested_at"
     )
 
 
@@ -151,7 +151,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str, grain: str
     if not touched:
         return
     stored = _read_partitions(spark, table, [manifest[part] for part in touched if part in manifest])
-    merged = _winners(stored.unionByName(batch.select(*CURRENT_SCHEMA.fieldNames()))).withColumn("part", key)
+    merged = latest_rows(stored.unionByName(batch.select(*CURRENT_SCHEMA.fieldNames()))).withColumn("part", key)
     folder = uuid.uuid4().hex
     # Rebalancing gives each partition few files, and splits a large one over several tasks.
     merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{table}/data/{folder}")
@@ -350,6 +350,7 @@ __all__ = [
     "backfill_yearly",
     "current_rows",
     "daily_states",
+    "latest_rows",
     "merge_current",
     "merge_daily_states",
     "merge_state_batches",

@@ -21,6 +21,7 @@ from gridlens.functions import (
     year_of,
     year_start,
 )
+from gridlens.operators import corrections as K
 from gridlens.operators import landing as L
 from gridlens.operators import normalize as N
 from gridlens.operators import quality as Q
@@ -28,6 +29,7 @@ from gridlens.operators import ranking as R
 from gridlens.operators import series as V
 from gridlens.operators import summaries as A
 from gridlens.operators import upsert as U
+from gridlens.operators.forecast import hourly_forecast
 from gridlens.plans import jobs as J
 from gridlens.session import job_folder
 from gridlens.sources import files as IO
@@ -138,6 +140,31 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     return J.dashboard_refresh(_readings(spark, root), IO.read_table(spark, root, "dashboard_panels"))
 
 
+def corrected_yearly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly report from current readings with united country names, beside the means of all rows."""
+    return J.corrected_yearly_report(spark, _grid(spark, root), job_folder(spark, "corrected_yearly_report"))
+
+
+def report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly means per country as known at the start of every month."""
+    return K.yearly_revisions(_grid(spark, root))
+
+
+def complete_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Both measures for every hour of each zone, missing hours filled and marked."""
+    return K.complete_hours(_grid(spark, root))
+
+
+def hourly_carbon_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Carbon intensity of every country for each hour of 2024, from what had landed before."""
+    return hourly_forecast(_grid(spark, root), 2024)
+
+
+def suspect_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings far from the median of their zone's month."""
+    return K.suspect_readings(_grid(spark, root))
+
+
 # Normalising and scalar functions -----------------------------------------------------------
 
 

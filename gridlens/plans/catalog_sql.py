@@ -438,3 +438,53 @@ SELECT country, date, window_start, avg_carbon_intensity FROM (
   SELECT *, row_number() OVER (PARTITION BY country, date ORDER BY avg_carbon_intensity, window_start) AS r
   FROM w WHERE hours = 4)
 WHERE r = 1"""
+
+CORRECTED_YEARLY_REPORT_SQL = f"""
+WITH names AS ({COUNTRY_SPELLING_REPORT_SQL}),
+     r AS (SELECT n.main_spelling AS country, CAST(year(ts) AS INTEGER) AS year, carbon_intensity, cfe
+           FROM ({READINGS_UPSERT_SQL}) c LEFT JOIN names n ON n.spelling = c.country),
+     y AS (SELECT country, year, count(*) AS readings, {_YEARLY_AGGS} FROM r GROUP BY country, year)
+SELECT y.*, u.avg_carbon_intensity AS uncleaned_avg_carbon_intensity, u.avg_cfe AS uncleaned_avg_cfe
+FROM y LEFT JOIN ({YEARLY_STATS_SQL}) u ON u.country IS NOT DISTINCT FROM y.country AND u.year IS NOT DISTINCT FROM y.year"""
+
+REPORT_REVISIONS_SQL = """
+WITH g AS (SELECT *, Carbon_intensity_gCO_eq_kWh__direct_ AS ci, Carbon_free_energy_percentage__CFE__ AS free
+           FROM grid_readings WHERE Datetime__UTC_ IS NOT NULL),
+     months AS (SELECT unnest(generate_series(date_trunc('month', min(Ingested_at)) + INTERVAL 1 MONTH,
+                                              date_trunc('month', max(Ingested_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS as_of FROM g),
+     known AS (SELECT as_of, Country AS country, CAST(year(Datetime__UTC_) AS INTEGER) AS year, ci, free,
+                      row_number() OVER (PARTITION BY as_of, Zone_Id, Datetime__UTC_
+                                         ORDER BY Ingested_at DESC, ci DESC NULLS LAST, free DESC NULLS LAST,
+                                                  Data_estimated DESC NULLS LAST, Country DESC NULLS LAST) AS r
+               FROM months JOIN g ON Ingested_at < as_of)
+SELECT CAST(as_of AS TIMESTAMP) AS as_of, country, year, count(*) AS readings, avg(ci) AS avg_carbon_intensity, avg(free) AS avg_cfe
+FROM known WHERE r = 1 GROUP BY ALL"""
+
+
+def _filled(measure: str) -> str:
+    return f"""
+    SELECT h.zone_id, h.ts,
+           coalesce(k.v, a.v + (b.v - a.v) * (epoch_us(h.ts) - epoch_us(a.ts)) / (epoch_us(b.ts) - epoch_us(a.ts))) AS v,
+           k.v IS NULL AND a.v IS NOT NULL AND b.v IS NOT NULL AS filled
+    FROM hours h
+    LEFT JOIN (SELECT zone_id, ts, {measure} AS v FROM k) k ON k.zone_id = h.zone_id AND k.ts = h.ts
+    ASOF LEFT JOIN (SELECT zone_id, ts, {measure} AS v FROM k WHERE {measure} IS NOT NULL) a ON a.zone_id = h.zone_id AND h.ts >= a.ts
+    ASOF LEFT JOIN (SELECT zone_id, ts, {measure} AS v FROM k WHERE {measure} IS NOT NULL) b ON b.zone_id = h.zone_id AND h.ts <= b.ts"""
+
+
+COMPLETE_HOURLY_SERIES_SQL = f"""
+WITH k AS (SELECT coalesce(zone_id, chr(1)) AS zone_id, date_trunc('hour', ts) AS ts, avg(carbon_intensity) AS ci, avg(cfe) AS free
+           FROM ({READINGS_UPSERT_SQL}) GROUP BY 1, 2),
+     hours AS (SELECT zone_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM k GROUP BY zone_id)
+SELECT nullif(c.zone_id, chr(1)) AS zone_id, c.ts, c.v AS carbon_intensity, c.filled AS carbon_intensity_filled, f.v AS cfe, f.filled AS cfe_filled
+FROM ({_filled('ci')}) c JOIN ({_filled('free')}) f ON c.zone_id = f.zone_id AND c.ts = f.ts"""
+
+SUSPECT_READINGS_SQL = f"""
+WITH r AS (SELECT Zone_Id AS zone_id, Datetime__UTC_ AS ts, Country AS country, Ingested_at AS ingested_at,
+                  Carbon_intensity_gCO_eq_kWh__direct_ AS carbon_intensity,
+                  median(Carbon_intensity_gCO_eq_kWh__direct_) OVER (PARTITION BY Zone_Id, date_trunc('month', Datetime__UTC_)) AS m
+           FROM grid_readings WHERE Datetime__UTC_ IS NOT NULL AND Carbon_intensity_gCO_eq_kWh__direct_ IS NOT NULL)
+SELECT zone_id, ts, r.country, ingested_at, carbon_intensity, m AS median_carbon_intensity,
+       carbon_intensity = y.min_carbon_intensity AS sets_minimum, carbon_intensity = y.max_carbon_intensity AS sets_maximum
+FROM r JOIN ({YEARLY_STATS_SQL}) y ON y.country IS NOT DISTINCT FROM r.country AND y.year = year(ts)
+WHERE carbon_intensity > 2 * m OR carbon_intensity < m / 2"""

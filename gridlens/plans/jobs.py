@@ -6,13 +6,16 @@ while several outputs are written from them, and releases them at the end.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens import schema as S
-from gridlens.operators.normalize import normalize_stored, normalize_text
+from gridlens.operators.corrections import corrected_readings, corrected_yearly
+from gridlens.operators.normalize import combine, normalize_csv_headers, normalize_stored, normalize_text
 from gridlens.operators.quality import rejection_reason
 from gridlens.operators.ranking import top_k
 from gridlens.operators.series import panel_points
@@ -28,6 +31,7 @@ from gridlens.operators.summaries import (
 from gridlens.sources.files import (
     CSV_READ_OPTIONS,
     SUPPORTED_FORMATS,
+    landed_format,
     read_csv,
     read_documents,
     read_format,
@@ -188,14 +192,13 @@ def mismatches(left: DataFrame, right: DataFrame, keys: tuple[str, ...], rel_tol
 def format_parity(spark: SparkSession, grid: DataFrame, root: str, focus: str = S.FOCUS_COUNTRY) -> DataFrame:
     """Land in every format, rerun the yearly and monthly queries on each, and count disagreements.
 
-    Both queries of one input are merged from the same monthly state, so each
-    format (and the direct input) is scanned once: the state's shuffle is
-    reused by the two answers within the single comparison plan.
+    Both queries of one input are merged from the same monthly state, which is
+    checkpointed, so each format (and the direct input) is scanned once.
     """
     paths = land(grid, root)
 
     def answers_of(readings: DataFrame) -> dict[str, DataFrame]:
-        state = monthly_state(readings)
+        state = monthly_state(readings).checkpoint()
         keys = (S.YEAR, S.MONTH)
         focus_state = state.where(F.col(S.COUNTRY) == F.lit(focus))
         return {
@@ -224,19 +227,23 @@ def format_parity(spark: SparkSession, grid: DataFrame, root: str, focus: str =
 # Publishing ----------------------------------------------------------------------------------
 
 
-def publish_yearly(stats: DataFrame, out: str, documents: str) -> None:
+def publish_yearly(
+    stats: DataFrame, out: str, documents: str, fmt: str = "json", options: dict[str, str] | None = None
+) -> None:
     """Yearly statistics as one ordered CSV file and as document collection query_1."""
     write_csv(stats, f"{out}/query_1", single_file=True, order_by=YEARLY_ORDER)
-    write_documents(stats, "query_1", documents)
+    write_documents(stats, "query_1", documents, fmt=fmt, options=options)
 
 
-def publish_monthly(monthly: DataFrame, out: str, documents: str, k: int = 5) -> None:
+def publish_monthly(
+    monthly: DataFrame, out: str, documents: str, k: int = 5, fmt: str = "json", options: dict[str, str] | None = None
+) -> None:
     """Monthly means as CSV, the four top-k rankings as ordered CSV files, and collection query_2."""
     write_csv(monthly, f"{out}/query_2")
     for name, (metric, direction) in RANKINGS.items():
         ranked = top_k(monthly, metric, k, direction)
         write_csv(ranked, f"{out}/query_2_rankings/{name}", single_file=True, order_by=("rank",))
-    write_documents(monthly, "query_2", documents)
+    write_documents(monthly, "query_2", documents, fmt=fmt, options=options)
 
 
 def yearly_report(spark: SparkSession, readings: DataFrame, out: str) -> DataFrame:
@@ -268,6 +275,58 @@ def publish_report(spark: SparkSession, delivered: DataFrame, out: str, focus: s
     return read_csv(spark, f"{out}/query_1", YEARLY_SCHEMA)
 
 
+def load_landed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Readings of landed CSV, Avro and Parquet files in the common schema, each read by its extension."""
+    by_format: dict[str, list[str]] = {}
+    for path in paths:
+        by_format.setdefault(landed_format(path), []).append(path)
+    read = {fmt: read_format(spark, files, fmt) for fmt, files in by_format.items()}
+    return combine(*[normalize_csv_headers(df) if fmt == "csv" else normalize_stored(df) for fmt, df in read.items()])
+
+
+def report_from_files(
+    spark: SparkSession,
+    paths: list[str],
+    out: str,
+    focus: str = S.FOCUS_COUNTRY,
+    k: int = 5,
+    document_format: str = "json",
+    document_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Publish the whole report from landed files below `out`, and return all its CSV results.
+
+    Both document collections go to the store that `document_format` and
+    `document_options` name, by default JSON folders below `out`/documents.
+    """
+    stats, monthly, state = yearly_and_focus_monthly(load_landed(spark, paths), focus)
+    stats, monthly = stats.persist(), monthly.persist()
+    publish_yearly(stats, out, f"{out}/documents", document_format, document_options)
+    publish_monthly(monthly, out, f"{out}/documents", k, document_format, document_options)
+    for cached in (stats, monthly, state):
+        cached.unpersist()
+    return read_report(spark, out)
+
+
+def read_report(spark: SparkSession, out: str) -> DataFrame:
+    """Every published CSV result, named in `result`; columns that a result lacks are NULL."""
+    ranking = T.StructType([T.StructField("rank", T.IntegerType()), *MONTHLY_SCHEMA])
+    results = {"query_1": read_csv(spark, f"{out}/query_1", YEARLY_SCHEMA), "query_2": read_csv(spark, f"{out}/query_2", MONTHLY_SCHEMA)}
+    results |= {name: read_csv(spark, f"{out}/query_2_rankings/{name}", ranking) for name in RANKINGS}
+    named = [df.select(F.lit(name).alias("result"), "*") for name, df in results.items()]
+    statistics = [f.name for f in YEARLY_SCHEMA if f.name not in (S.COUNTRY, S.YEAR)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).select(
+        "result", "rank", S.COUNTRY, S.YEAR, S.MONTH, *statistics
+    )
+
+
+def corrected_yearly_report(spark: SparkSession, grid: DataFrame, out: str) -> DataFrame:
+    """Write corrected readings to `out`/readings and their yearly statistics as CSV; returns the latter."""
+    corrected_readings(grid).write.mode("overwrite").parquet(f"{out}/readings")
+    report = corrected_yearly(spark.read.parquet(f"{out}/readings"), grid)
+    write_csv(report, f"{out}/yearly")
+    return read_csv(spark, f"{out}/yearly", report.schema)
+
+
 def yearly_and_focus_monthly(readings: DataFrame, focus: str = S.FOCUS_COUNTRY) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Yearly statistics of every country and the focus country's monthly means from one scan.
 
@@ -287,7 +346,8 @@ def yearly_and_focus_monthly(readings: DataFrame, focus: str = S.FOCUS_COUNTRY)
 def dashboard_refresh(readings: DataFrame, panels: DataFrame, focus: str = S.FOCUS_COUNTRY) -> DataFrame:
     """Every panel's chart points from the yearly (query_1) and focus monthly (query_2) results,
     both merged from one monthly state of the readings."""
-    state = monthly_state(readings)
+    # Checkpointed, since both answers would else scan the readings, each with its own filter.
+    state = monthly_state(readings).checkpoint()
     keys = (S.YEAR, S.MONTH)
     focus_state = state.where(F.col(S.COUNTRY) == F.lit(focus))
     monthly = finish_state(merge_state(focus_state, keys), keys, stats=("avg",))

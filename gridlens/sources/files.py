@@ -76,11 +76,11 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.format("parquet").load(path)
 
 
-def read_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read `path` as one of the supported storage formats."""
+def read_format(spark: SparkSession, path: str | list[str], fmt: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a path, or several, as one of the supported storage formats."""
     spark_format(fmt)
     return {"csv": read_csv, "avro": read_avro, "parquet": read_parquet}[fmt](spark, path, schema)
 
@@ -90,6 +90,17 @@ def extension_of(path: str) -> str | None:
     return path.rsplit(".", 1)[1] if "." in path else None
 
 
+def landed_format(path: str) -> str:
+    """The storage format that a path's extension names; any other extension raises ValueError."""
+    ext = extension_of(path)
+    if ext not in SUPPORTED_FORMATS:
+        raise ValueError(
+            f"cannot read {path!r}: extension {ext!r} is not one of the supported formats "
+            f"{', '.join(SUPPORTED_FORMATS)}"
+        )
+    return ext
+
+
 def read_landed(
     spark: SparkSession, path: str, schema: T.StructType | None = None, root: str | None = None
 ) -> DataFrame:
@@ -101,13 +112,7 @@ def read_landed(
     """
     if root is not None:
         path = f"{root.rstrip('/')}/{path.lstrip('/')}"
-    ext = extension_of(path)
-    if ext not in SUPPORTED_FORMATS:
-        raise ValueError(
-            f"cannot read {path!r}: extension {ext!r} is not one of the supported formats "
-            f"{', '.join(SUPPORTED_FORMATS)}"
-        )
-    return read_format(spark, path, ext, schema)
+    return read_format(spark, path, landed_format(path), schema)
 
 
 def write_csv(
