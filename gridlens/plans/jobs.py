@@ -110,7 +110,8 @@ def land(
     clustered = grid.hint("rebalance", S.COUNTRY_COL).sortWithinPartitions(S.COUNTRY_COL, S.TIME_COL)
     paths: dict[str, str] = {}
     source = clustered
-    for fmt in formats:
+    # Parquet goes first, since the other formats are cheapest to copy from it.
+    for fmt in sorted(formats, key=lambda f: f != "parquet"):
         path = f"{root.rstrip('/')}/{fmt}"
         data = csv_layout(source) if fmt == "csv" else source
         write_format(data, path, fmt, partition_by=[S.COUNTRY_COL], max_rows_per_file=max_rows_per_file)
