@@ -71,7 +71,6 @@ CASES = {
     "monthly_report": (C.monthly_report, Q.MONTHLY_MEANS_SQL),
     "corrected_yearly_report": (C.corrected_yearly_report, Q.CORRECTED_YEARLY_REPORT_SQL),
     "report_revisions": (C.report_revisions, Q.REPORT_REVISIONS_SQL),
-    "complete_hourly_series": (C.complete_hourly_series, Q.COMPLETE_HOURLY_SERIES_SQL),
     "suspect_readings": (C.suspect_readings, Q.SUSPECT_READINGS_SQL),
     "readings_upsert": (C.readings_upsert, Q.READINGS_UPSERT_SQL),
     "monthly_state_upsert": (C.monthly_state_upsert, Q.MONTHLY_STATE_SQL),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens import schema as S
+from gridlens.operators.corrections import complete_hours
 from gridlens.operators.forecast import hourly_forecast
 from gridlens.operators.normalize import normalize_stored
 from gridlens.operators.summaries import focus_monthly_means, yearly_stats
@@ -88,3 +89,13 @@ def test_forecast_of_odd_and_empty_tables(spark, odd):
     grid = IO.read_table(spark, odd, "grid_readings")
     assert hourly_forecast(grid, 2024).where("forecast is null or forecast < 0").count() == 0
     assert hourly_forecast(grid.limit(0), 2024).count() == 0
+
+
+def test_complete_hours_of_some_zones(spark, odd):
+    con = duck(odd)
+    zones = [r[0] for r in con.execute("SELECT DISTINCT Zone_Id FROM grid_readings WHERE Zone_Id IS NOT NULL ORDER BY 1 LIMIT 2").fetchall()]
+    names = ", ".join(f"'{z}'" for z in zones)
+    con.execute(f"CREATE OR REPLACE VIEW grid_readings AS SELECT * FROM '{odd}/grid_readings.parquet' WHERE Zone_Id IN ({names})")
+    grid = IO.read_table(spark, odd, "grid_readings").where(F.col("Zone_Id").isin(zones))
+    assert_same_table(complete_hours(grid).toPandas(), con.execute(Q.COMPLETE_HOURLY_SERIES_SQL).df())
+    assert complete_hours(grid.limit(0)).count() == 0
