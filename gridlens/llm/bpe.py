@@ -15,6 +15,7 @@ inside texts, none added.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,11 +30,18 @@ from gridlens.llm.words import blocks
 
 #: Texts are split into these pieces; no token spans two of them.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for ASCII texts, where the standard library's patterns are faster.
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
 #: Encoded pieces that a task remembers.
 REMEMBERED = 300_000
 
 
+def pieces_of(text: str) -> list[str]:
+    """The pieces of a text, in order; joined they are the text."""
+    return (ASCII_PIECES if text.isascii() else PIECES).findall(text)
+
+
 def _byte_of_letter() -> dict[str, int]:
     """Vocabulary files write each byte as one printable character: itself, or one from U+0100 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -106,11 +114,13 @@ class Encoder(dict):
     def ids(self, piece: str) -> list[int]:
         """Token ids of one piece."""
         text = piece.encode().decode("latin-1")  # one character for each byte
-        last, fits = [(-1, 0)] * (len(text) + 1), self.vocabulary.fits
+        last, fits, done = [(-1, 0)] * (len(text) + 1), self.vocabulary.fits, -1
         for end, found in self.tokens.iter(text):
+            if end == done:  # this prefix has its token
+                continue
             before = end + 1 - found[1]
-            if last[end + 1][0] < 0 and (not before or fits(last[before][0], found[0])):
-                last[end + 1] = found
+            if not before or fits(last[before][0], found[0]):
+                last[end + 1], done = found, end
         ids, end = [], len(text)
         while end:
             token, length = last[end]
@@ -131,7 +141,7 @@ class Encoder(dict):
         parts = self.specials.split(text) if self.specials else [text]
         special = self.vocabulary.special
         return b"".join(
-            np.array([special[part]], dtype="<u4").tobytes() if k % 2 else b"".join(map(self.__getitem__, PIECES.findall(part)))
+            np.array([special[part]], dtype="<u4").tobytes() if k % 2 else b"".join(map(self.__getitem__, pieces_of(part)))
             for k, part in enumerate(parts)
         )
 
