@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridlens.llm.bpe import PIECES, Vocabulary
+from gridlens.llm.bpe import Vocabulary, pieces_of
 
 #: Ends a piece of text; never part of UTF-8.
 END = 0xFF
@@ -50,14 +50,14 @@ class Transducer:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.child: dict[tuple[int, int], int] = {}
+        self.child: dict[int, int] = {}  # by node * 256 + byte
         self.token_at: dict[int, int] = {}
         self.inner = {0}
         for token in vocabulary.usable:
             node = 0
             for byte in vocabulary.bytes_of[token]:
                 self.inner.add(node)
-                node = self.child.setdefault((node, byte), len(self.child) + 1)
+                node = self.child.setdefault(node << 8 | byte, len(self.child) + 1)
             self.token_at[node] = token
         self.states: dict[tuple, State] = {}
         self.start = State(self, ((0, -1, 0),))
@@ -66,20 +66,23 @@ class Transducer:
         """Compile one transition."""
         if byte == END:
             return self.start, 0
+        child, inner = self.child, self.inner
         moved, last, change = [], -1, 0
         for node, before, count in state.under_way:
-            node = self.child.get((node, byte))
+            node = child.get(node << 8 | byte)
             if node is None:
                 continue
-            token = self.token_at.get(node)
-            if last < 0 and token is not None and (before < 0 or self.vocabulary.fits(before, token)):
-                last, change = token, count + 1
-            if node in self.inner:
+            if last < 0:
+                token = self.token_at.get(node)
+                if token is not None and (before < 0 or self.vocabulary.fits(before, token)):
+                    last, change = token, count + 1
+            if node in inner:
                 moved.append((node, before, count))
-        under_way = (*((node, before, count - change) for node, before, count in moved), (0, last, 0))
-        if under_way not in self.states:
-            self.states[under_way] = State(self, under_way)
-        return self.states[under_way], change
+        under_way = (*[(node, before, count - change) for node, before, count in moved], (0, last, 0))
+        known = self.states.get(under_way)
+        if known is None:
+            known = self.states[under_way] = State(self, under_way)
+        return known, change
 
     def trim(self) -> None:
         """Forget the compiled states when there are too many."""
@@ -149,7 +152,7 @@ def count_tokens(pieces: Pieces, text: str) -> int:
         if special in text:
             parts = text.split(special)
             return len(parts) - 1 + sum(count_tokens(pieces, part) for part in parts)
-    data = "\udcff".join(["", *PIECES.findall(text), ""]).encode("utf-8", "surrogateescape")
+    data = "\udcff".join(["", *pieces_of(text), ""]).encode("utf-8", "surrogateescape")
     return combine([StateMap.of(pieces, data[i : i + CHUNK]) for i in range(0, len(data) or 1, CHUNK)], pieces).count
 
 
