@@ -75,6 +75,11 @@ CSV_HEADERS = {
 }
 
 
+#: Names the folders of landed datasets.  The country itself stays in the files, since
+#: a folder name cannot tell an empty text from NULL.
+COUNTRY_FOLDER = "country_folder"
+
+
 def csv_layout(grid: DataFrame) -> DataFrame:
     """Stored readings under the provider's CSV headers for time, country and both measures."""
     return grid.select(*[F.col(c).alias(CSV_HEADERS.get(c, c)) for c in grid.columns])
@@ -114,7 +119,8 @@ def land(
     for fmt in sorted(formats, key=lambda f: f != "parquet"):
         path = f"{root.rstrip('/')}/{fmt}"
         data = csv_layout(source) if fmt == "csv" else source
-        write_format(data, path, fmt, partition_by=[S.COUNTRY_COL], max_rows_per_file=max_rows_per_file)
+        data = data.withColumn(COUNTRY_FOLDER, F.col(CSV_HEADERS[S.COUNTRY_COL] if fmt == "csv" else S.COUNTRY_COL))
+        write_format(data, path, fmt, partition_by=[COUNTRY_FOLDER], max_rows_per_file=max_rows_per_file)
         paths[fmt] = path
         if source is clustered and fmt != "csv":
             source = read_landed_format(spark, path, fmt)
@@ -122,13 +128,14 @@ def land(
 
 
 def read_landed_format(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    """Read a landed dataset back under its own column names, country from the folder name."""
+    """Read a landed dataset back under its own column names."""
     schema = landed_schema(fmt)
-    reader_schema = T.StructType([f for f in schema if f.name != S.COUNTRY_COL] + [T.StructField(S.COUNTRY_COL, T.StringType())])
+    # The folder column is named as text, so that its values are not taken for numbers or dates.
+    with_folder = T.StructType([*schema, T.StructField(COUNTRY_FOLDER, T.StringType())])
     if fmt == "csv":
-        df = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(reader_schema).csv(path)
+        df = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(with_folder).csv(path)
     else:
-        df = read_format(spark, path, fmt, reader_schema)
+        df = read_format(spark, path, fmt, with_folder)
     return df.select(*[f.name for f in schema])
 
 

@@ -53,9 +53,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header; without a schema every column is read as text, unchanged."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True) -> DataFrame:
+    """CSV with a header; without a schema every column is read as text, unchanged.
+
+    Values may hold line breaks, so each file is read by one task.  For files
+    known to have none, ``line_breaks=False`` lets several tasks share a large file.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(line_breaks).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -208,13 +212,15 @@ def read_documents(
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(collection_path(root, database, collection))
 
 
-def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_delivered_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Readings CSV files with the provider's headers, every value kept as text,
-    each column renamed from its header to the library's own name."""
+    each column renamed from its header to the library's own name.
+
+    ``line_breaks=False`` splits large files, as in `read_csv`."""
     from pyspark.sql import functions as F
 
     from gridlens import schema as S
 
     by_header = {header: name for name, header in S.CSV_TEXT_COLUMNS.items()}
-    df = read_csv(spark, path)
+    df = read_csv(spark, path, line_breaks=line_breaks)
     return df.select(*[F.col(f"`{h}`").alias(by_header.get(h, h)) for h in df.columns])

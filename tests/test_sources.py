@@ -95,6 +95,29 @@ def test_landing_round_trips_every_format(spark, odd, folder):
         assert same.exceptAll(grid).count() == 0 and grid.exceptAll(same).count() == 0, fmt
 
 
+def test_landing_keeps_empty_and_number_like_countries(spark, small, folder):
+    # Country values made up for the test.
+    grid = IO.read_table(spark, small, "grid_readings").limit(5)
+    rows = [{**r.asDict(), S.COUNTRY_COL: c} for r, c in zip(grid.collect(), ["", None, "007", "a/b=c", " x "])]
+    paths = J.land(spark.createDataFrame(rows, grid.schema), folder)
+    for fmt, path in paths.items():
+        back = J.read_landed_format(spark, path, fmt).toDF(*grid.columns)
+        assert {r[S.COUNTRY_COL] for r in back.collect()} == {"", None, "007", "a/b=c", " x "}, fmt
+
+
+def test_large_csv_file_without_line_breaks_is_split(spark, folder):
+    table = spark.range(20_000).selectExpr("cast(id as string) as a", "concat('value ', id) as b")
+    IO.write_csv(table, folder, single_file=True)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        back = IO.read_csv(spark, folder, line_breaks=False)
+        assert back.rdd.getNumPartitions() > 1 == IO.read_csv(spark, folder).rdd.getNumPartitions()
+        assert back.exceptAll(table).count() == 0 and back.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_read_landed_under_a_root(spark, small, folder):
     grid = IO.read_table(spark, small, "grid_readings")
     IO.write_format(grid.limit(10), f"{folder}/valmora/valmora_dataset.parquet", "parquet")
@@ -113,7 +136,6 @@ def test_documents_reject_unknown_modes(spark, folder):
 def test_landed_csv_with_other_headers_is_rejected(spark, small, folder):
     # A landed CSV file made up for the test, whose columns stand in another order.
     landed = J.csv_layout(IO.read_table(spark, small, "grid_readings").limit(5))
-    shuffled = landed.select(*reversed(landed.columns)).drop(S.COUNTRY_HEADER)
-    IO.write_csv(shuffled, f"{folder}/Country=Valmora")
-    with pytest.raises(Exception):
+    IO.write_csv(landed.select(*reversed(landed.columns)), f"{folder}/{J.COUNTRY_FOLDER}=Valmora")
+    with pytest.raises(Exception, match="CSV header"):
         J.read_landed_format(spark, folder, "csv").collect()
