@@ -1,15 +1,15 @@
-"""Lines that recur across documents, found with a log-template tree.
+"""Lines and passages that recur across documents, found with a log-template tree.
 
 A line is read as a template, as log lines are.  Numbers are variable fields.  A
 tree of fixed depth sorts lines by their number of words and their leading
-words.  In leaves with many different lines, positions where most of them agree
-are constant and the others are variable; a line that has enough of the constant
-words belongs to the leaf's template, any other line is a template of its own.
-
-A template recurs when several different texts have it and it takes many words
-in them together.  Recurring lines stay in the first document and are dropped from the
-others, so nothing is lost from the corpus.  All steps are joins and map-side
-aggregations of narrow rows; texts move once, to meet the lines they lose.
+words.  In leaves with many different lines, those that have most of the words on
+which the leaf's lines agree share a template.  Any other line is a template of its own.
+
+A passage is one line or several consecutive ones.  It recurs when different texts
+have the same templates in the same order, and either many texts have it or it takes
+many words in them together.  Recurring passages stay in the first document and are
+dropped from the others, so nothing is lost from the corpus.  Lines without a letter
+are layout or data: they stay, and do not part the lines around them.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.llm.expressions import let
 from gridlens.llm.stored import stored
 
-#: Different lines from which a leaf gets a template of its own.
-MANY = 10
 #: Leading words by which the tree branches, below the number of words.
 DEPTH = 3
-#: A position is constant if so many of its leaf's lines agree, and a line belongs to
-#: the leaf's template if it has so many of all positions in common with it.
+#: Lines of one template have so many of all positions in common.
 AGREE = 0.7
+#: Different lines from which a leaf gets a template of its own.
+MANY = 10
 
 
 def _text_key(text: Column) -> Column:
@@ -37,67 +37,98 @@ def _split(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, at, words) of each line; every number reads 0."""
-    lines = docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), F.posexplode(_split(F.col("text"))).alias("at", "line"))
-    return lines.select("doc_id", "text_key", "at", F.split(F.regexp_replace("line", "[0-9]+", "0"), " ").alias("words"))
+    """(doc_id, text_key, at, nth, words) of each line with a letter, the `nth` of these; every number reads 0."""
+    lines = F.filter(F.transform(_split(F.col("text")), lambda line, at: F.struct(at.alias("at"), line.alias("line"))), lambda x: x["line"].rlike(r"\p{L}"))
+    lines = docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), F.posexplode(lines).alias("nth", "x"))
+    return lines.select("doc_id", "text_key", "x.at", "nth", F.split(F.regexp_replace("x.line", "[0-9]+", "0"), " ").alias("words"))
 
 
 def _leaf(words: Column) -> Column:
     return F.xxhash64(F.size(words), F.slice(words, 1, DEPTH))
 
 
-def _general_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(text_key, at, general): the lines that belong to their leaf's template.
+def _general(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(own, general): the template of each line that belongs to its leaf's template."""
+    many = lines.where(F.col("n") > DEPTH).groupBy("leaf", "own").count().groupBy("leaf").count().where(F.col("count") >= MANY).select("leaf")
+    many = stored(many, "line_leaves")
+    words = _lines(docs).select(_leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("own"), "words")
+    words = words.join(many, "leaf", "left_semi")
+    words = stored(words.groupBy("own").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words")), "leaf_lines")
 
-    The leaves with many different lines are few, so mostly they are broadcast and
-    only their own lines are moved.
-    """
-    many = stored(lines.groupBy("leaf", "own").count().groupBy("leaf").count().where(F.col("count") >= MANY).select("leaf"), "line_leaves")
-    words = _lines(docs).select("text_key", "at", _leaf(F.col("words")).alias("leaf"), "words").join(many, "leaf", "left_semi")
-    words = stored(words.distinct(), "leaf_lines")
     each = words.select("leaf", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").count()
     most = each.groupBy("leaf", "place").agg(F.max(F.struct("count", "word")).alias("most"), F.sum("count").alias("n"))
     constant = F.when(F.col("most.count") >= AGREE * F.col("n"), F.col("most.word"))
     template = most.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", constant.alias("word")))).alias("t"))
     steady = F.size(F.filter("t", lambda x: x["word"].isNotNull())) >= AGREE * F.size("t")
-    matched = words.join(template.where(steady), "leaf")
     shared = F.aggregate(F.zip_with("words", "t", lambda a, b: F.when(a == b["word"], 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
-    return matched.where(shared >= AGREE * F.size("words")).select("text_key", "at", F.col("leaf").alias("general"))
+    return words.join(template.where(steady), "leaf").where(shared >= AGREE * F.size("words")).select("own", F.col("leaf").alias("general"))
+
+
+def _passages(lines: DataFrame, longest: int) -> DataFrame:
+    """(text_key, doc_id, ats, n, passage) of runs of consecutive `lines`.
 
+    From each line runs grow until they have `longest` words even without that
+    line, so that every line of a longer passage is in a run of so many words.
+    """
+
+    def runs(x: Column) -> Column:
+        def grown(found: Column, line: Column) -> Column:
+            last = F.element_at(found, -1)
+            longer = F.struct(
+                F.concat(last["ats"], F.array(line["at"])).alias("ats"),
+                (last["n"] + line["n"]).alias("n"),
+                F.xxhash64(last["passage"], line["template"]).alias("passage"),
+                line["nth"].alias("nth"),
+            )
+            short = F.least(last["n"], last["n"] + line["n"] - F.get(found, 0)["n"]) < longest
+            return F.when(short & (line["nth"] == last["nth"] + 1), F.concat(found, F.array(longer))).otherwise(found)
+
+        def start(line: Column, i: Column) -> Column:
+            own = F.struct(F.array(line["at"]).alias("ats"), line["n"].alias("n"), F.xxhash64(line["template"]).alias("passage"), line["nth"].alias("nth"))
+            return F.aggregate(F.slice(x, i + 2, F.lit(longest)), F.array(own), grown)
+
+        return F.flatten(F.transform(x, start))
 
-def recurring_lines(docs: DataFrame, min_words: int = 4, min_total: int = 100) -> DataFrame:
+    texts = lines.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("nth", "at", "n", "template"))).alias("x"))
+    return texts.select("text_key", "doc_id", F.explode(let(F.col("x"), runs)).alias("run")).select("text_key", "doc_id", "run.ats", "run.n", "run.passage")
+
+
+def recurring_lines(docs: DataFrame, min_texts: int = 10, min_total: int = 100) -> DataFrame:
     """(text_key, lines): the lines, counted from 0, that each text of `docs` (doc_id, text) should lose.
 
-    A template of at least `min_words` words recurs when two or more different
-    texts have it and they spend `min_total` words on it together.
+    A passage recurs when `min_texts` different texts have it, or when two or
+    more have it and they spend `min_total` words on it together.
     """
     docs = docs.where("text is not null").select("doc_id", "text")
-    own = _lines(docs).where(F.size("words") >= min_words).select(
-        "text_key", "at", F.size("words").alias("n"), _leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("own"), "doc_id"
+    own = _lines(docs).select(
+        "text_key", "at", "nth", F.size("words").alias("n"), _leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("own"), "doc_id"
     )
     first = F.min(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1))).alias("doc_id")
-    lines = stored(own.groupBy("text_key", "at", "n", "leaf", "own").agg(first), "lines")
-    general = stored(_general_lines(docs, lines), "general_lines")
-    lines = lines.join(general, ["text_key", "at"], "left").withColumn("template", F.coalesce("general", "own"))
-
-    by_text = lines.groupBy("template", "text_key").agg(F.max("n").alias("n"), F.min("doc_id").alias("doc_id"))
+    lines = stored(own.groupBy("text_key", "at", "nth", "n", "leaf", "own").agg(first), "lines")
+    general = stored(_general(docs, lines), "general_lines")
+    lines = lines.join(general, "own", "left").withColumn("template", F.coalesce("general", "own")).drop("leaf", "own", "general")
+
+    # The least and the greatest text differ where several texts have a template.
+    several = lines.groupBy("template").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a != b").select("template")
+    passages = stored(_passages(lines.join(several, "template", "left_semi"), -(-min_total // 2)), "passages")
+    by_text = passages.groupBy("passage", "text_key").agg(F.max("n").alias("n"), F.min("doc_id").alias("doc_id"))
     recurring = (
-        by_text.groupBy("template")
+        by_text.groupBy("passage")
         .agg(F.count("*").alias("texts"), F.sum("n").alias("total"), F.min(F.struct("doc_id", "text_key")).alias("first"))
-        .where((F.col("texts") > 1) & (F.col("total") >= min_total))
-        .select("template", F.col("first.text_key").alias("first"))
+        .where((F.col("texts") >= min_texts) | (F.col("texts") > 1) & (F.col("total") >= min_total))
+        .select("passage", F.col("first.text_key").alias("first"))
     )
-    dropped = lines.join(recurring, "template").where("text_key != first")
-    return dropped.groupBy("text_key").agg(F.collect_set("at").alias("lines"))
+    dropped = passages.join(recurring, "passage").where("text_key != first")
+    return dropped.groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_set("ats"))).alias("lines"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_words: int = 4, min_total: int = 100) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_texts: int = 10, min_total: int = 100) -> DataFrame:
     """`docs` without recurring lines, and the number of them as `n_dropped`.
 
     Every row and other column is kept; texts may become empty.  A null text
     stays null.  Of repeated rows and exact copies each keeps or loses the same lines.
     """
-    lost = stored(recurring_lines(docs, min_words, min_total), "recurring_lines").withColumnRenamed("lines", "_lines")
+    lost = stored(recurring_lines(docs, min_texts, min_total), "recurring_lines").withColumnRenamed("lines", "_lines")
     rows = docs.drop("n_dropped").withColumn("_key", _text_key(F.col("text")))
     joined = rows.join(lost.withColumnRenamed("text_key", "_key"), "_key", "left")
     left = F.array_join(F.filter(_split(F.col("text")), lambda line, at: ~F.array_contains("_lines", at)), "\n")

@@ -23,6 +23,19 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert all((got[i].text, got[i].n_dropped) == (sentence(i), 3) for i in range(1, 12))
 
 
+def test_short_lines_and_broken_passages_recur(spark):
+    passage = [" ".join(sentence(40 + k).split()[:n]) for k, n in enumerate((12, 11, 12, 12, 8))]
+    rows = [(i, f"{sentence(i)}\nRead on\n{sentence(i + 100)}") for i in range(12)]
+    rows += [(20 + i, "\n".join([sentence(20 + i), *passage[:2], "", *passage[2:]])) for i in range(2)]
+    rows += [(30, "\n".join([sentence(30), *passage[:2], sentence(130)]))]
+    rows += [(40 + i, "\n".join([sentence(140 + i), " ".join(map(sentence, range(60, 65))), "written by us"])) for i in range(2)]
+    got = {r.doc_id: r for r in lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].n_dropped for i in range(12)] == [0] + [1] * 11
+    assert got[5].text == f"{sentence(5)}\n{sentence(105)}"
+    assert (got[20].n_dropped, got[21].n_dropped, got[21].text) == (0, 5, sentence(21) + "\n")
+    assert (got[30].n_dropped, got[40].n_dropped, got[41].text) == (0, 0, sentence(141))
+
+
 def test_copies_and_odd_rows_stay_whole(spark):
     docs = spark.createDataFrame(plain.ODD_TEXTS + [(50 + i, sentence(3) + "\n" + sentence(4)) for i in range(30)], "doc_id long, text string")
     out = lines.drop_recurring_lines(docs.where("doc_id is null or doc_id != 8"))
