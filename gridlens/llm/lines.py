@@ -2,8 +2,10 @@
 
 A line is read as a template, as log lines are.  Numbers are variable fields.  A
 tree of fixed depth sorts lines by their number of words and their leading
-words.  In leaves with many different lines, those that have most of the words on
-which the leaf's lines agree share a template.  Any other line is a template of its own.
+words.  A leaf can have several templates: lines that are equal but for one or
+two short stretches of words share one, however few they are and whatever else
+the leaf holds, and so do lines that have most of the words on which the leaf's
+lines agree.  Any other line is a template of its own.
 
 A passage is one line or several consecutive ones.  It recurs when different texts
 have the same templates in the same order, and either many texts have it or it takes
@@ -14,6 +16,8 @@ are layout or data: they stay, and do not part the lines around them.
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,10 @@ from gridlens.llm.stored import stored
 DEPTH = 3
 #: Lines of one template have so many of all positions in common.
 AGREE = 0.7
-#: Different lines from which a leaf gets a template of its own.
-MANY = 10
+#: Stretches into which the words after the leading ones are cut; any two may vary.
+STRETCHES = 7
+#: Size of the broadcast bitmap that sorts out most lines before any are moved, in words of 64 bits.
+BITMAP = 1 << 16
 
 
 def _text_key(text: Column) -> Column:
@@ -47,12 +53,53 @@ def _leaf(words: Column) -> Column:
     return F.xxhash64(F.size(words), F.slice(words, 1, DEPTH))
 
 
+def _masked(words: Column) -> Column:
+    """Keys of a line's words without one or two of its stretches; lines that share a key agree in all other positions."""
+    free = F.size(words) - DEPTH
+    each = F.transform(words, lambda w, i: F.struct(F.floor((i - DEPTH) * F.least(F.lit(STRETCHES), free) / free).alias("stretch"), F.xxhash64(w, i).alias("hash")))
+
+    def joined(x: Column) -> Column:
+        return F.aggregate(x, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b["hash"]))
+
+    def stretches(x: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(STRETCHES - 1)),
+            lambda s: let(F.filter(x, lambda w: w["stretch"] == s), lambda own: F.struct(F.size(own).alias("n"), joined(own).alias("hash"))),
+        )
+
+    def keys(x: Column) -> Column:
+        def key(pair: Column) -> Column:
+            a, b = F.get(x["parts"], pair["a"]), F.get(x["parts"], pair["b"])
+            one = pair["a"] == pair["b"]
+            n = a["n"] + F.when(one, 0).otherwise(b["n"])
+            rest = x["all"].bitwiseXOR(a["hash"]).bitwiseXOR(F.when(one, F.lit(0).cast("bigint")).otherwise(b["hash"]))
+            return F.when((a["n"] > 0) & (b["n"] > 0) & (n <= (1 - AGREE) * F.size(words)), F.xxhash64(pair, F.size(words), rest))
+
+        pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in combinations_with_replacement(range(STRETCHES), 2)])
+        return F.array_compact(F.transform(pairs, key))
+
+    return let(let(each, lambda x: F.struct(stretches(x).alias("parts"), joined(x).alias("all"))), keys)
+
+
+def _perhaps_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """`lines` without most of those whose leaf is not one of `leaves`; the bitmap's size does not grow with the leaves."""
+    bits = leaves.groupBy(F.pmod("leaf", F.lit(BITMAP)).alias("id")).agg(F.bit_or(F.expr("shiftleft(1L, cast(leaf >> 58 & 63 as int))")).alias("bits"))
+    every = lines.sparkSession.range(BITMAP).join(bits, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits")).alias("x"))
+    bitmap = every.agg(F.array_sort(F.collect_list("x"))["bits"].alias("bitmap"))
+    found = F.getbit(F.get("bitmap", F.pmod("leaf", F.lit(BITMAP)).cast("int")), F.expr("cast(leaf >> 58 & 63 as int)")) == 1
+    return lines.join(F.broadcast(bitmap), found, "left_semi")
+
+
 def _general(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(own, general): the template of each line that belongs to its leaf's template."""
-    many = lines.where(F.col("n") > DEPTH).groupBy("leaf", "own").count().groupBy("leaf").count().where(F.col("count") >= MANY).select("leaf")
+    """(own, general): the template of each line that shares one with different lines.
+
+    Of several, a line takes the one that most lines have.  Only lines in leaves
+    with different lines are moved.
+    """
+    many = lines.where(F.col("n") > DEPTH).groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a != b").select("leaf")
     many = stored(many, "line_leaves")
     words = _lines(docs).select(_leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("own"), "words")
-    words = words.join(many, "leaf", "left_semi")
+    words = _perhaps_in(words, many).join(many, "leaf", "left_semi")
     words = stored(words.groupBy("own").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words")), "leaf_lines")
 
     each = words.select("leaf", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").count()
@@ -61,7 +108,11 @@ def _general(docs: DataFrame, lines: DataFrame) -> DataFrame:
     template = most.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", constant.alias("word")))).alias("t"))
     steady = F.size(F.filter("t", lambda x: x["word"].isNotNull())) >= AGREE * F.size("t")
     shared = F.aggregate(F.zip_with("words", "t", lambda a, b: F.when(a == b["word"], 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
-    return words.join(template.where(steady), "leaf").where(shared >= AGREE * F.size("words")).select("own", F.col("leaf").alias("general"))
+    of_leaf = words.join(template.where(steady), "leaf").where(shared >= AGREE * F.size("words")).select("own", F.col("leaf").alias("key"))
+
+    keys = stored(words.select("own", F.explode(_masked(F.col("words"))).alias("key")).union(of_leaf), "line_keys")
+    common = keys.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1")
+    return keys.join(common, "key").groupBy("own").agg(F.max(F.struct("lines", "key"))["key"].alias("general"))
 
 
 def _passages(lines: DataFrame, longest: int) -> DataFrame:

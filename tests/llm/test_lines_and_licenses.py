@@ -36,6 +36,22 @@ def test_short_lines_and_broken_passages_recur(spark):
     assert (got[30].n_dropped, got[40].n_dropped, got[41].text) == (0, 0, sentence(141))
 
 
+def test_a_leaf_has_several_templates(spark):
+    def posted(name, day):
+        return f"posted to the main board by {name} on {day} morning after the weekly meeting of all members of the club in the old town hall"
+
+    def sold(name):
+        return f"posted to the wide world with {name} as sender since nobody else would sign such letters during those long cold winters up north again today"
+
+    assert len(posted("Ann", "monday").split()) == len(sold("Ann").split())
+    names = ["Ann", "Bob", "Cid", "Dee", "Eve"]
+    rows = [(i, f"{sentence(i)}\n{posted(n, d)}") for i, (n, d) in enumerate(zip(names, ["monday", "tuesday", "friday", "sunday", "monday"]))]
+    rows += [(10 + i, f"{sentence(10 + i)}\n{sold(n)}") for i, n in enumerate(names)]
+    rows += [(20 + i, "posted to the " + " ".join((sentence(50 + i) + " " + sentence(80 + i)).split()[:22])) for i in range(20)]
+    got = {r.doc_id: r.n_dropped for r in lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: int(i in (1, 2, 3, 4, 11, 12, 13, 14)) for i in got}
+
+
 def test_copies_and_odd_rows_stay_whole(spark):
     docs = spark.createDataFrame(plain.ODD_TEXTS + [(50 + i, sentence(3) + "\n" + sentence(4)) for i in range(30)], "doc_id long, text string")
     out = lines.drop_recurring_lines(docs.where("doc_id is null or doc_id != 8"))
