@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from gridlens.llm.remembered import Remembered
 from gridlens.llm.words import blocks
 
 #: Texts are split into these pieces; no token spans two of them.
@@ -33,7 +34,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: The same for ASCII texts, where the standard library's patterns are faster.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
-#: Encoded pieces that a task remembers.
+#: New pieces that a task remembers before it forgets the unused ones before them.
 REMEMBERED = 300_000
 
 
@@ -99,10 +100,11 @@ class Vocabulary:
                 return True
 
 
-class Encoder(dict):
+class Encoder(Remembered):
     """Maps pieces of text to their ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__(REMEMBERED)
         self.vocabulary = vocabulary
         self.tokens = ahocorasick.Automaton()
         for token in vocabulary.usable:
@@ -128,13 +130,9 @@ class Encoder(dict):
             end -= length
         return ids[::-1]
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        packed = np.array(self.ids(piece), dtype="<u4").tobytes()
-        if len(piece) <= 64:
-            self[piece] = packed
-        return packed
+    def compute(self, piece: str) -> bytes:
+        """The packed ids of one piece."""
+        return np.array(self.ids(piece), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text."""

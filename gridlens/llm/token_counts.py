@@ -5,7 +5,8 @@ state stands for everything that the rest of a word can still depend on: each
 vocabulary entry that may be under way, the token before it and the count there.
 A transition carries the change of the token count, which falls when a longer
 token replaces shorter ones.  States are made by subset construction when a
-text first needs them, and dropped together when they become too many.
+text first needs them, and dropped together when they become too many, also
+within a long run of text without spaces.
 
 Texts are cut into chunks.  The state map of a chunk says how an entry state
 becomes an exit state and a count.  Maps compose associatively, so chunks are
@@ -23,12 +24,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridlens.llm.bpe import Vocabulary, pieces_of
+from gridlens.llm.remembered import Remembered
 
 #: Ends a piece of text; never part of UTF-8.
 END = 0xFF
 CHUNK = 1 << 20
-#: Compiled states and known pieces that a task keeps.
-MOST_STATES = 100_000
+#: Compiled states that a task keeps, checked after so many bytes.
+MOST_STATES = 250_000
+STRETCH = 1 << 12
+#: New pieces that a task remembers before it forgets the unused ones before them.
 MOST_PIECES = 400_000
 
 
@@ -84,36 +88,36 @@ class Transducer:
             known = self.states[under_way] = State(self, under_way)
         return known, change
 
-    def trim(self) -> None:
-        """Forget the compiled states when there are too many."""
-        if len(self.states) > MOST_STATES:
-            self.states.clear()
-            self.start.clear()
+    def trimmed(self, state: State) -> State:
+        """The same state; the compiled ones are forgotten when there are too many."""
+        if len(self.states) <= MOST_STATES:
+            return state
+        self.states.clear()
+        self.start.clear()
+        return self.start if state is self.start else State(self, state.under_way)
 
 
 def run(state: State, data: bytes) -> tuple[State, int]:
     """Exit state and change of the count over `data`."""
     total = 0
-    for byte in data:
-        state, change = state[byte]
-        total += change
+    for at in range(0, len(data), STRETCH):
+        state = state.machine.trimmed(state)
+        for byte in data[at : at + STRETCH]:
+            state, change = state[byte]
+            total += change
     return state, total
 
 
-class Pieces(dict):
+class Pieces(Remembered):
     """Token counts of whole pieces, which start and end in the start state."""
 
     def __init__(self, machine: Transducer) -> None:
+        super().__init__(MOST_PIECES)
         self.machine = machine
 
-    def __missing__(self, piece: bytes) -> int:
-        if len(self) >= MOST_PIECES:
-            self.clear()
-        self.machine.trim()
-        count = run(self.machine.start, piece)[1]
-        if len(piece) <= 64:
-            self[piece] = count
-        return count
+    def compute(self, piece: bytes) -> int:
+        """Tokens of one piece."""
+        return run(self.machine.start, piece)[1]
 
 
 class StateMap:

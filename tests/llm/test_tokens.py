@@ -70,3 +70,18 @@ def test_chunks_of_any_size_give_the_same_count(monkeypatch):
 def test_ids_that_are_not_text_decode_to_replacements():
     assert bpe.encoder(tokenizer_path()).decode(np.array([222], "<u4").tobytes()) == "�"
     assert os.path.exists(tokenizer_path())
+
+
+def test_bounded_stores_change_no_result(monkeypatch, library):
+    text = " ".join(f"{i}abc{i * 7919}xyz" for i in range(400)) + " common words, common words" * 50 + "qwzx" * 3000
+    ids = library.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(token_counts, "MOST_STATES", 50)
+    monkeypatch.setattr(token_counts, "STRETCH", 64)
+    pieces = token_counts.Pieces(token_counts.Transducer(bpe.Vocabulary(tokenizer_path())))
+    codec = bpe.Encoder(bpe.Vocabulary(tokenizer_path()))
+    pieces.most = codec.most = 20
+    for _ in range(2):
+        assert token_counts.count_tokens(pieces, text) == len(ids)
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == ids
+    assert len(pieces) <= 20 >= len(pieces.older)
+    assert len(pieces.machine.states) < 50 + 64 * 2
