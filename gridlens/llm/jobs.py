@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, class_lm, decontamination, language_id, licenses, lines, quality, sharding, simhash, token_counts
+from gridlens.llm import alignment, bpe, class_lm, collocations, decontamination, language_id, licenses, lines, quality, sharding, simhash, token_counts
 from gridlens.session import job_folder
 from gridlens.sources.files import read_table
 
-#: The tokenizer file below the folder that TOKENIZER_DIR names.
+#: Tokenizer files below the folder that TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_path() -> str:
@@ -20,6 +21,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def piece_model_path() -> str:
+    """The piece model in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the words and benchmark items that ten-word windows have in common."""
     index = decontamination.build_index(read_table(spark, tables, "documents"), f"{job_folder(spark, 'word_index')}/index")
@@ -122,3 +128,18 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     """Every document's text without lines that recur across documents, and how many it lost."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return lines.drop_recurring_lines(docs)
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, how its byte-level tokens and its pieces correspond, and how common their links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise(groups)
+
+    docs = read_table(spark, tables, "documents")
+    return alignment.align(docs, tokenizer_path(), piece_model_path(), digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(read_table(spark, tables, "documents"), longest=3, least=10, top=2000, share=50)

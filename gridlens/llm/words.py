@@ -44,12 +44,17 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
 
 @dataclass
 class Words:
-    """The words of a block of texts: in `joined` each is followed by one space."""
+    """The words of a block of texts: in `joined` each is followed by one space.
+
+    `data` has the texts' own bytes and `stops` the place after each word there.
+    """
 
     joined: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     per_text: np.ndarray
+    data: np.ndarray
+    stops: np.ndarray
 
     def array(self) -> pa.Array:
         """The words as an Arrow string array."""
@@ -76,4 +81,4 @@ def split_words(texts: pa.Array, separators: np.ndarray) -> Words:
     starts = np.zeros_like(ends)
     starts[1:] = ends[:-1] + 1
     upto = np.searchsorted(stops, offsets[1:] - offsets[0])
-    return Words(joined, starts, ends, np.diff(upto, prepend=0))
+    return Words(joined, starts, ends, np.diff(upto, prepend=0), data, stops)
