@@ -33,7 +33,9 @@ from gridlens.llm.words import blocks
 
 #: A container has at most so many documents, and is closed when it has so many postings.
 CONTAINER = 1 << 16
-POSTINGS = 4_000_000
+POSTINGS = 2_000_000
+#: Text that is aligned at once, in bytes.
+BLOCK = 1 << 20
 #: So many documents or more are stored as bits, fewer as two bytes each.
 DENSE = CONTAINER // 16
 #: Longer texts are cut into pieces before they are encoded.
@@ -219,7 +221,7 @@ def _index(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame
             size = len(columns["container"])
             return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(size, f.type) for f in kinds], schema=kinds)
 
-        for block in blocks(batches):
+        for block in blocks(batches, limit=BLOCK):
             kinds = kinds or pa.schema([block.schema.field("doc_id"), *((k, t) for k, t in (
                 ("container", pa.int64()), ("doc", pa.int32()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                 ("n_links", pa.int64()), ("groups", pa.string()), ("pair", pa.int64()), ("plane", pa.int32()), ("docs", pa.binary()),
@@ -230,7 +232,8 @@ def _index(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame
             found = Alignment(pair, [x or "" for x in block.column("text").to_pylist()])
             doc = np.arange(n, n + block.num_rows)
             n += block.num_rows
-            held.append(np.unique((found.link_a * IDS + found.link_b) << 16 | np.repeat(doc, found.n_links), return_counts=True))
+            keys, times = np.unique((found.link_a * IDS + found.link_b) << 16 | np.repeat(doc, found.n_links), return_counts=True)
+            held.append((keys, times.astype(np.int32)))
             counts = {k: pa.array(getattr(found, k)) for k in ("n_a", "n_b", "n_groups", "n_links", "groups")}
             yield rows({"doc_id": block.column("doc_id"), "container": pa.array(np.full(len(doc), container)), "doc": pa.array(doc)} | counts)
         if held:

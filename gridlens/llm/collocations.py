@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from gridlens.llm.membership import bitmap, may_hold
 from gridlens.llm.stored import stored
 from gridlens.llm.words import blocks, split_words
 
@@ -32,10 +33,7 @@ WORD_ENDS = PIECE_ENDS.copy()
 WORD_ENDS[[*b" \t"]] = True
 
 #: Text that a task counts at once, in bytes.
-BLOCK = 24 << 20
-#: The bitmap has so many bits for each phrase, but no more than the bound: 32 MB.
-BITS_EACH = 32
-MOST_BITS = 1 << 28
+BLOCK = 6 << 20
 
 UNKNOWN = "und"
 
@@ -96,9 +94,8 @@ def _count(texts: DataFrame, size: int, frequent: np.ndarray | None) -> DataFram
             starts = block.phrases(size)
             if frequent is not None and len(starts):
                 parts = block.phrases(size - 1)
-                at = block.hashes(parts, size - 1) & np.uint64(len(frequent) * 8 - 1)
                 may = np.zeros(len(block.number), dtype=bool)
-                may[parts] = frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype("u1") & 1
+                may[parts] = may_hold(frequent, block.hashes(parts, size - 1))
                 starts = starts[may[starts] & may[starts + 1]]
             yield block.counts(starts, size)
 
@@ -106,23 +103,15 @@ def _count(texts: DataFrame, size: int, frequent: np.ndarray | None) -> DataFram
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
-    """Bits of the phrases' hashes; its size follows their number up to a bound."""
-    bits = min(MOST_BITS, 1 << max(10, (phrases.count() * BITS_EACH).bit_length()))
+def _may_be(phrases: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of the hashes of phrases."""
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches, limit=BLOCK):
             block = _Block(rows)
-            at = np.unique(block.hashes(block.phrases(size), size) & np.uint64(bits - 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((at >> np.uint64(6)).astype("i8")), pa.array((np.uint64(1) << (at & np.uint64(63))).view("i8"))], names=["place", "bits"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(block.hashes(block.phrases(size), size).view("i8"))], names=["key"])
 
-    marked = phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(mark, "place bigint, bits bigint")
-    table = marked.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    out = np.zeros(bits // 64, dtype="<i8")
-    out[table["place"].to_numpy()] = table["bits"].to_numpy()
-    return out.view("u1")
+    return bitmap(phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(hashed, "key bigint"), phrases.count())
 
 
 def _part(phrase: Column, first: Column | int, n: Column | int) -> Column:
@@ -141,7 +130,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[D
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     levels = [words.where(F.col("n") >= least)]
     for size in range(2, longest + 1):
-        frequent = _bitmap(levels[-1], size - 1)
+        frequent = _may_be(levels[-1], size - 1)
         levels.append(stored(_count(texts, size, frequent).where(F.col("n") >= least), "phrase_counts"))
     sized = [level.select("lang", "phrase", F.lit(size).alias("size"), "n") for size, level in enumerate(levels, 1)]
     return reduce(DataFrame.unionByName, sized), totals

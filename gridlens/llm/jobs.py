@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import alignment, bpe, class_lm, collocations, decontamination, language_id, licenses, lines, quality, sharding, simhash, token_counts
+from gridlens.llm import alignment, bpe, class_lm, collocations, decontamination, jaccard, language_id, licenses, lines, quality, sharding, simhash, token_counts
 from gridlens.session import job_folder
 from gridlens.sources.files import read_table
 
@@ -69,6 +69,11 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its number of four-word shingles and the smallest doc_id among documents that share 85 % of them."""
+    return jaccard.similar_documents(read_table(spark, tables, "documents"), size=4, percent=85)
+
+
 def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in eight shards of equal row counts that keep equal texts together."""
     return sharding.shard(read_table(spark, tables, "documents"), shards=8).select(
