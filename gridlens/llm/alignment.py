@@ -33,7 +33,7 @@ from gridlens.llm.words import blocks
 
 #: A container has at most so many documents, and is closed when it has so many postings.
 CONTAINER = 1 << 16
-POSTINGS = 2_000_000
+POSTINGS = 1_000_000
 #: Text that is aligned at once, in bytes.
 BLOCK = 1 << 20
 #: So many documents or more are stored as bits, fewer as two bytes each.
