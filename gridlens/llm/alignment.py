@@ -187,14 +187,25 @@ def _members(docs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of link counts, and of links that are their A token's most common ones, for the documents of each container."""
+    """Sums of link counts, and of links that are their A token's most common ones, for the documents of each container.
+
+    Rows come sorted by container, pair and plane; each pair's bitmaps follow a row with its count.
+    """
     sums: dict[int, np.ndarray] = {}
+    last = np.zeros((2, 1), dtype=np.int64)
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        scored = batch.column("plane").to_numpy() < 0
+        scores = np.stack([pc.fill_null(batch.column(c).cast(pa.int64()), 0).to_numpy() for c in ("count", "best")])
+        count, best = np.concatenate([last, scores[:, scored]], axis=1)[:, np.cumsum(scored)]
+        last = np.array([[count[-1]], [best[-1]]])
+        batch, count, best = batch.filter(pa.array(~scored)), count[~scored], best[~scored]
         containers, own = np.unique(batch.column("container").to_numpy(), return_inverse=True)
         doc, row = _members(batch.column("docs"))
         at, size = own[row] * CONTAINER + doc, len(containers) * CONTAINER
         links = np.left_shift(1, np.maximum(batch.column("plane").to_numpy().astype(np.int64) - 1, 0))
-        for k, value in enumerate((links * batch.column("count").to_numpy(), links * batch.column("best").to_numpy(zero_copy_only=False))):
+        for k, value in enumerate((links * count, links * best)):
             added = np.bincount(at, weights=value[row], minlength=size).astype(np.int64).reshape(-1, CONTAINER)
             for container, more in zip(containers.tolist(), added):
                 sums.setdefault(container, np.zeros((2, CONTAINER), dtype=np.int64))[k] += more
@@ -261,7 +272,9 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, groups: Calla
     counts = stored(counts.withColumn("a", F.expr(f"pair div {IDS}")), "pair_counts")
     highest = counts.groupBy("a").agg(F.max("count").alias("highest"))
     scores = counts.join(highest, "a").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-    returned = postings.join(scores, "pair").select("container", "plane", "docs", "count", "best").repartition("container")
-    sums = returned.mapInArrow(_add_up, "container bigint, doc int, count_sum bigint, n_best bigint")
+    # Only the counts travel by pair; each container's bitmaps wait for theirs.
+    returned = postings.where("plane = 0").select("pair", "container").join(scores, "pair").withColumn("plane", F.lit(-1))
+    together = postings.unionByName(returned, allowMissingColumns=True).repartition("container").sortWithinPartitions("container", "pair", "plane")
+    sums = together.mapInArrow(_add_up, "container bigint, doc int, count_sum bigint, n_best bigint")
     rows = index.where("pair is null").drop("pair", "plane", "docs").join(sums, ["container", "doc"], "left")
     return rows.fillna(0, ["count_sum", "n_best"]).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
