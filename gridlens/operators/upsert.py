@@ -9,6 +9,8 @@ its merge cheap and safe to repeat:
 * the monthly state is small and written as numbered versions, each carrying
   a ledger of the batches it includes, so a batch is merged exactly once even
   when a run is repeated after a stop;
+* the corrected monthly state keeps a log of the readings that each merge changed,
+  with the values that they replaced, and takes those out of the state;
 * the yearly backfill is partitioned by year and records each committed year,
   so a restarted run resumes at the first year not yet committed.
 
@@ -19,6 +21,8 @@ run stopped half way leaves no visible partial state.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -285,6 +289,120 @@ def merge_daily_states(spark: SparkSession, grid: DataFrame, table: str, group:
         merge_state_batches(spark, states.where(F.col("_group") == g).drop("_group"), table)
 
 
+# Monthly state with corrections ---------------------------------------------------------------
+
+#: What decides which landing of a reading is current, in this order.
+_RANKED = ("ingested_at", S.CARBON, S.CFE, "data_estimated", S.COUNTRY)
+_READING = T.StructType([CURRENT_SCHEMA[c] for c in _RANKED])
+#: A reading that became current, and the one it replaced if there was one.
+CHANGE_SCHEMA = T.StructType(
+    [CURRENT_SCHEMA["zone_id"], CURRENT_SCHEMA[S.TS], T.StructField("new", _READING), T.StructField("old", _READING), T.StructField("part", T.StringType())]
+)
+CORRECTED_SCHEMA = T.StructType(STATE_SCHEMA.fields[:3] + [T.StructField("readings", T.LongType())] + STATE_SCHEMA.fields[3:])
+
+
+def _changes(spark: SparkSession, table: str, folders: list[str], parts: list[str]) -> DataFrame:
+    """Logged changes of some calendar months."""
+    if not folders:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    base = f"{table}/changes"
+    log = spark.read.schema(CHANGE_SCHEMA).option("basePath", base).parquet(*[f"{base}/merge={folder}" for folder in folders])
+    return log.select(*CHANGE_SCHEMA.fieldNames()).where(F.col("part").isin(parts))
+
+
+def _extremes(table_rows: DataFrame, reading: str) -> DataFrame:
+    """Least and greatest measures per country and month of the struct column `reading`."""
+    keys = [F.col(f"{reading}.{S.COUNTRY}").alias(S.COUNTRY), F.year(S.TS).alias(S.YEAR), F.month(S.TS).alias(S.MONTH)]
+    return table_rows.groupBy(*keys).agg(
+        *[f(f"{reading}.{m}").alias(f"{stat}_{m}") for m in S.MEASURES for stat, f in (("min", F.min), ("max", F.max))]
+    )
+
+
+def read_corrected_state(spark: SparkSession, table: str) -> DataFrame:
+    """The corrected monthly state as last committed (empty before the first merge)."""
+    commits = _commits(spark, table)
+    if commits is None:
+        return spark.createDataFrame([], CORRECTED_SCHEMA)
+    latest = commits.orderBy(F.desc("version")).first().key
+    return spark.read.schema(CORRECTED_SCHEMA).parquet(f"{table}/states/{latest}")
+
+
+def merge_corrections(spark: SparkSession, batch: DataFrame, table: str) -> int:
+    """Merge the readings of whole landing days into the monthly state stored at `table`; returns the number of new days.
+
+    `batch` has current-table rows.  A reading that replaces the current one of its zone and hour also takes
+    the replaced values out of the state, and one that ranks lower changes nothing, so the result does not
+    depend on the order or size of batches.  Sums and counts are corrected by the difference.  A
+    country's month is read again only when it lost its least or greatest value.
+
+    Landing days merged before are skipped.  Changes, state and days become visible with one commit record, so a
+    merge that stopped can be run again.  Only one merge may run at a time.
+    """
+    commits = _commits(spark, table)
+    # One short key for each merge.
+    folders = [r.key for r in commits.orderBy("version").collect()] if commits is not None else []
+    batch = batch.withColumn("batch", F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none")))
+    done = spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{table}/days/{f}" for f in folders]) if folders else spark.createDataFrame([], LEDGER_SCHEMA)
+    days = [r.batch for r in batch.select("batch").distinct().join(done, "batch", "left_anti").collect()]
+    if not days:
+        return 0
+    part = F.date_format(S.TS, "yyyy-MM")
+    rows = batch.where(F.col("batch").isin(days)).withColumn("part", part)
+    # Calendar months of the batch: bounded by the span of the readings.
+    months = [r.part for r in rows.select("part").distinct().collect()]
+    best = rows.groupBy("zone_id", S.TS, "part").agg(F.max(F.struct(*_RANKED)).alias("new"))
+    keys = best.select(F.col("zone_id").alias("zone"), F.col(S.TS).alias("hour"))
+    same = F.col("zone_id").eqNullSafe(F.col("zone")) & (F.col(S.TS) == F.col("hour"))
+    before = _changes(spark, table, folders, months).join(keys, same, "left_semi")
+    before = before.groupBy(F.col("zone_id").alias("zone"), F.col(S.TS).alias("hour")).agg(F.max("new").alias("old"))
+    changed = best.join(before, same, "left").where("old is null or new > old").select(*CHANGE_SCHEMA.fieldNames())
+    folder = uuid.uuid4().hex
+    changed.write.partitionBy("part").parquet(f"{table}/changes/merge={folder}")
+
+    sides = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("r")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("r"))))
+    moved = _changes(spark, table, [folder], months).select(S.TS, sides.alias("side")).select(S.TS, "side.*").where("r is not null")
+    added, gone = F.col("sign") > 0, F.col("sign") < 0
+    parts = [F.sum("sign").alias("readings")]
+    for m in S.MEASURES:
+        value = F.col(f"r.{m}")
+        parts += [
+            F.min(F.when(added, value)).alias(f"min_{m}"),
+            F.max(F.when(added, value)).alias(f"max_{m}"),
+            F.sum(F.col("sign") * value).alias(f"sum_{m}"),
+            F.sum(F.when(value.isNotNull(), F.col("sign")).otherwise(0)).alias(f"count_{m}"),
+            F.min(F.when(gone, value)).alias(f"least_gone_{m}"),
+            F.max(F.when(gone, value)).alias(f"greatest_gone_{m}"),
+        ]
+    delta = moved.groupBy(F.col(f"r.{S.COUNTRY}").alias(S.COUNTRY), F.year(S.TS).alias(S.YEAR), F.month(S.TS).alias(S.MONTH)).agg(*parts)
+    merge = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.sum, "least_gone": F.min, "greatest_gone": F.max}
+    both = read_corrected_state(spark, table).unionByName(delta, allowMissingColumns=True).groupBy(*STATE_KEYS)
+    state = both.agg(F.sum("readings").alias("readings"), *[f(f"{k}_{m}").alias(f"{k}_{m}") for m in S.MEASURES for k, f in merge.items()])
+    lost = [F.col(f"least_gone_{m}") <= F.col(f"min_{m}") for m in S.MEASURES] + [F.col(f"greatest_gone_{m}") >= F.col(f"max_{m}") for m in S.MEASURES]
+    state = state.where("readings > 0").withColumn("lost", F.coalesce(F.greatest(*lost), F.lit(False))).checkpoint(eager=True)
+
+    again = [f"{r.year:04d}-{r.month:02d}" for r in state.where("lost").select(S.YEAR, S.MONTH).distinct().collect()]
+    current = _changes(spark, table, [*folders, folder], again).groupBy("zone_id", S.TS).agg(F.max("new").alias("new"))
+    found = _extremes(current, "new").select(*[F.col(c).alias(f"found_{c}") for c in STATE_KEYS], F.struct("*").alias("found"))
+    whole = state.join(found, reduce(and_, [F.col(c).eqNullSafe(F.col(f"found_{c}")) for c in STATE_KEYS]) & F.col("lost"), "left")
+    for m in S.MEASURES:
+        some = F.col(f"count_{m}") > 0
+        for stat in ("min", "max", "sum"):
+            value = F.col(f"{stat}_{m}") if stat == "sum" else F.when(F.col("lost"), F.col(f"found.{stat}_{m}")).otherwise(F.col(f"{stat}_{m}"))
+            whole = whole.withColumn(f"{stat}_{m}", F.when(some, value))
+    whole.select(*CORRECTED_SCHEMA.fieldNames()).write.parquet(f"{table}/states/{folder}")
+    spark.createDataFrame([(d,) for d in days], LEDGER_SCHEMA).coalesce(1).write.parquet(f"{table}/days/{folder}")
+    _commit(spark, table, len(folders) + 1, folder)
+    return len(days)
+
+
+def merge_corrections_by_day(spark: SparkSession, grid: DataFrame, table: str) -> None:
+    """Merge stored readings into the corrected state, landing day by landing day; days of one year share a merge."""
+    timed = current_rows(grid)
+    years = sorted((r[0] for r in timed.select(F.year("ingested_at")).distinct().collect()), key=lambda y: (y is not None, y))
+    for year in years:
+        merge_corrections(spark, timed.where(F.year("ingested_at").eqNullSafe(F.lit(year))), table)
+
+
 # Yearly backfill ------------------------------------------------------------------------------
 
 YEARLY_SCHEMA = T.StructType(

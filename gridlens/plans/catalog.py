@@ -494,6 +494,13 @@ def monthly_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     return U.read_state(spark, table)
 
 
+def state_with_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Stored monthly state per country in which restated readings replace the old ones."""
+    table = job_folder(spark, "state_with_corrections")
+    U.merge_corrections_by_day(spark, _grid(spark, root), table)
+    return U.read_corrected_state(spark, table)
+
+
 def yearly_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Yearly statistics recomputed year by year into a stored table."""
     table = job_folder(spark, "yearly_backfill")

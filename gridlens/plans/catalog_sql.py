@@ -368,6 +368,13 @@ SELECT zone_id, ts, country, carbon_intensity, cfe, data_estimated, ingested_at
   FROM grid_readings WHERE Datetime__UTC_ IS NOT NULL)
 WHERE r = 1"""
 
+STATE_WITH_CORRECTIONS_SQL = f"""
+SELECT country, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS readings,
+       min(carbon_intensity) AS min_carbon_intensity, max(carbon_intensity) AS max_carbon_intensity,
+       sum(carbon_intensity) AS sum_carbon_intensity, count(carbon_intensity) AS count_carbon_intensity,
+       min(cfe) AS min_cfe, max(cfe) AS max_cfe, sum(cfe) AS sum_cfe, count(cfe) AS count_cfe
+FROM ({READINGS_UPSERT_SQL}) GROUP BY 1, 2, 3"""
+
 LAND_READINGS_STREAM_SQL = """
 SELECT Datetime__UTC_ AS ts, Country AS country, Carbon_intensity_gCO_eq_kWh__direct_ AS carbon_intensity,
        Carbon_free_energy_percentage__CFE__ AS cfe, CAST(year(Datetime__UTC_) AS INTEGER) AS year,

@@ -73,6 +73,7 @@ CASES = {
     "report_revisions": (C.report_revisions, Q.REPORT_REVISIONS_SQL),
     "suspect_readings": (C.suspect_readings, Q.SUSPECT_READINGS_SQL),
     "readings_upsert": (C.readings_upsert, Q.READINGS_UPSERT_SQL),
+    "state_with_corrections": (C.state_with_corrections, Q.STATE_WITH_CORRECTIONS_SQL),
     "monthly_state_upsert": (C.monthly_state_upsert, Q.MONTHLY_STATE_SQL),
     "yearly_backfill": (C.yearly_backfill, Q.YEARLY_STATS_SQL),
     "zone_gaps": (C.zone_gaps, Q.ZONE_GAPS_SQL),

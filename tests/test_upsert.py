@@ -107,3 +107,49 @@ def test_rows_without_a_batch_label_are_merged_first(spark, small, folder):
     U.upsert_in_batches(spark, unlabelled, f"{folder}/current")
     keys = unlabelled.where(F.col(S.TIME_COL).isNotNull()).select(S.ZONE_ID_COL, S.TIME_COL).distinct().count()
     assert U.read_current(spark, f"{folder}/current").count() == keys
+
+
+def test_corrections_do_not_depend_on_batches(spark, folder, monkeypatch):
+    # Made-up readings of two zones: restated measures, a changed country, a repeated row and a late old landing.
+    def at(day, month=3):
+        return dt.datetime(2022, month, day, 6)
+
+    rows = [
+        ("Z-1", H, "Valmora", 5.0, 40.0, True, at(1)),
+        ("Z-1", H, "Valmora", 90.0, None, False, at(20)),
+        ("Z-1", H, "Valmora", 1.0, 99.0, False, dt.datetime(2022, 2, 1)),
+        ("Z-2", H, "Valmora", 20.0, 30.0, False, at(2)),
+        ("Z-2", H, "Valmora", 20.0, 30.0, False, at(2)),
+        ("Z-2", H, "Kasveth", 20.0, 31.0, False, at(3, 4)),
+        ("Z-3", H, None, None, 10.0, False, at(2)),
+        ("Z-1", H + dt.timedelta(hours=1), "Valmora", 7.0, 50.0, False, at(1)),
+    ]
+    days = sorted({r[-1].date() for r in rows})
+    by_day = [[r for r in rows if r[-1].date() == d] for d in days]
+    expected = [
+        (None, 2022, 3, 1, None, None, None, 0, 10.0, 10.0, 10.0, 1),
+        ("Kasveth", 2022, 3, 1, 20.0, 20.0, 20.0, 1, 31.0, 31.0, 31.0, 1),
+        ("Valmora", 2022, 3, 2, 7.0, 90.0, 97.0, 2, 50.0, 50.0, 50.0, 1),
+    ]
+
+    def state(table):
+        return [tuple(r) for r in U.read_corrected_state(spark, table).orderBy("country").collect()]
+
+    for name, batches in {"forward": by_day, "backward": by_day[::-1], "at_once": [rows]}.items():
+        table = f"{folder}/{name}"
+        for batch in batches:
+            assert U.merge_corrections(spark, _rows(spark, batch), table) > 0
+        assert state(table) == expected
+        assert U.merge_corrections(spark, _rows(spark, rows), table) == 0
+
+    # A merge that stops before its commit leaves the state as it was, and can be repeated.
+    table = f"{folder}/stopped"
+    U.merge_corrections(spark, _rows(spark, by_day[0]), table)
+    before = state(table)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(U, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            U.merge_corrections(spark, _rows(spark, rows), table)
+    assert state(table) == before
+    U.merge_corrections(spark, _rows(spark, rows), table)
+    assert state(table) == expected
