@@ -33,7 +33,7 @@ WORD_ENDS = PIECE_ENDS.copy()
 WORD_ENDS[[*b" \t"]] = True
 
 #: Text that a task counts at once, in bytes.
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 
 UNKNOWN = "und"
 
