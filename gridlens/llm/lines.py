@@ -10,7 +10,8 @@ lines agree.  Any other line is a template of its own.
 A passage is one line or several consecutive ones.  It recurs when different texts
 have the same templates in the same order, and either many texts have it or it takes
 many words in them together.  Recurring passages stay in the first document and are
-dropped from the others, so nothing is lost from the corpus.  Lines without a letter
+dropped from the others.  The first one's words speak for all: where another document has
+different ones in a line's variable places, these are lost.  Lines without a letter
 are layout or data: they stay, and do not part the lines around them.
 """
 
