@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is computed once, however often and wherever it is used."""
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def unused(name: str, *frames: DataFrame) -> str:
+    """`name`, with as many underscores before it as make it differ from all columns of the frames."""
+    taken = {c.lower() for df in frames for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

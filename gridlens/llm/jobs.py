@@ -84,9 +84,10 @@ def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, its quality features and whether every rule keeps it."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    rules = quality.ordered(docs)
+    terms = quality.toxic_terms(docs, read_table(spark, tables, "labels"))
+    rules = quality.ordered(docs, terms)
     base = quality.passes(list(quality.BASE_RULES))
-    features = quality.with_features(docs).drop("text")
+    features = quality.with_features(docs, terms).drop("text")
     return features.withColumn("base_failed", ~base).withColumn("kept", quality.passes(rules))
 
 

@@ -1,10 +1,12 @@
 """Balanced shards of a corpus that keep linked documents together.
 
 Documents of equal text are linked.  Balanced label propagation starts from an
-even random placement.  In each round every linked group counts its members by
-shard, and members elsewhere want to join the most frequent one.  A shard admits
-no more than its quota, so the cut falls while sizes stay bounded.  At last
-shards above their size hand documents, unlinked ones first, to those below.
+even random placement.  In each round every group that is not whole counts its
+members by shard and wants to gather in the most frequent one that has room for
+it, or else in any other with room.  A shard admits about as many as it has room
+for; groups that it refuses choose again in the next round, and so do some of
+those in a shard that got too many.  At last shards above their size hand
+documents, unlinked ones first, to those below.
 
 Shard sizes differ by one row at most.  A group too large for a shard is split
 into parts first, so that a text that a third of the corpus shares fills a few shards.
@@ -54,22 +56,38 @@ def _start(docs: DataFrame, shards: int) -> tuple[DataFrame, int]:
     return stored(placed, "shard_labels"), total
 
 
-def _propagate(placed: DataFrame, shards: int, quota: int) -> DataFrame | None:
-    """One round of label propagation; None when no linked document wants to move."""
+def _propagate(placed: DataFrame, shards: int, quota: int, turn: int) -> DataFrame | None:
+    """One round of label propagation; None when every linked group is whole and no shard has too many."""
+
+    def drawn(*keys: Column | str) -> Column:
+        """A number in [0, 1) that differs from round to round."""
+        return F.pmod(F.xxhash64("cluster", F.lit(turn), *keys), 1 << 20) / (1 << 20)
+
     votes = placed.where("cluster is not null").groupBy("cluster", "shard").count()
-    wanted = votes.groupBy("cluster").agg(F.max(F.struct("count", "shard")).alias("most"), F.sum("count").alias("members"))
-    wanted = wanted.select("cluster", F.col("most.shard").alias("wanted"), F.col("most.count").alias("there"), "members")
-    loads = {r.wanted: r for r in wanted.groupBy("wanted").agg(F.sum("there").alias("there"), F.sum("members").alias("members")).collect()}
-    if all(r.there == r.members for r in loads.values()):
+    seats = F.collect_list(F.struct("count", drawn("shard").alias("draw"), "shard"))
+    groups = stored(votes.groupBy("cluster").agg(F.sum("count").alias("members"), seats.alias("seats")), "shard_groups")
+    whole = F.size("seats") == 1
+    room, settled = [quota] * shards, [1] * shards
+    for r in groups.where(whole).groupBy(F.col("seats")[0]["shard"].alias("shard")).agg(F.sum("members").alias("members")).collect():
+        room[r.shard] -= r.members
+        settled[r.shard] = r.members
+    # Of a shard that got too many as many leave, large groups most likely: one of them may be the whole excess.
+    at = F.col("seats")[0]["shard"]
+    excess = -_pick(room, at, "bigint")
+    leaves = (excess > 0) & (drawn(F.lit("leave")) < (excess + F.col("members")) / _pick(settled, at, "bigint"))
+    torn = groups.where(~whole | leaves)
+    fitting = F.filter(F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(r).cast("bigint").alias("room")) for s, r in enumerate(room)]), lambda x: x["room"] >= F.col("members"))
+    best = F.array_max(F.filter("seats", lambda x: _pick(room, x["shard"], "bigint") >= F.col("members")))["shard"]
+    other = F.get(fitting, F.floor(drawn(F.lit("other")) * F.size(fitting)).cast("int"))["shard"]
+    wanted = torn.select("cluster", "members", F.coalesce(best, other).alias("wanted")).where("wanted is not null")
+    claims = {r.wanted: r.members for r in wanted.groupBy("wanted").agg(F.sum("members").alias("members")).collect()}
+    if not claims:
         return None
-    admitted = [0.0] * shards
-    for shard, r in loads.items():
-        admitted[shard] = max(0.0, min(1.0, (quota - r.there) / max(1, r.members - r.there)))
-    moves = F.pmod(F.xxhash64("cluster", F.lit("admit")), 1 << 20) < _pick(admitted, F.col("wanted"), "double") * (1 << 20)
-    moved = placed.join(wanted.where(F.col("there") < F.col("members")).select("cluster", "wanted"), "cluster", "left")
+    admitted = [min(1.0, room[s] / claims[s]) if s in claims else 0.0 for s in range(shards)]
+    moves = wanted.where(drawn(F.lit("admit")) < _pick(admitted, F.col("wanted"), "double")).select("cluster", "wanted")
     return stored(
-        moved.select(
-            "doc_id", "size", "text_crc32", "dealt", "cluster", F.when(moves, F.col("wanted")).otherwise(F.col("shard")).alias("shard")
+        placed.join(moves, "cluster", "left").select(
+            "doc_id", "size", "text_crc32", "dealt", "cluster", F.coalesce("wanted", "shard").alias("shard")
         ),
         "shard_labels",
     )
@@ -87,7 +105,7 @@ def _number(placed: DataFrame, total: int) -> DataFrame:
     )
 
 
-def shard(docs: DataFrame, shards: int = 8, rounds: int = 4) -> DataFrame:
+def shard(docs: DataFrame, shards: int = 8, rounds: int = 8) -> DataFrame:
     """Place each row of `docs` (doc_id, text): (doc_id, size, text_crc32, shard, slot).
 
     `size` is the text's bytes in UTF-8 plus one, `slot` counts from 0 in each
@@ -95,9 +113,9 @@ def shard(docs: DataFrame, shards: int = 8, rounds: int = 4) -> DataFrame:
     placed one by one.  Other columns are ignored.
     """
     placed, total = _start(docs, shards)
-    quota = -(-total // shards)
-    for _ in range(rounds):
-        moved = _propagate(placed, shards, quota)
+    quota = total // shards
+    for turn in range(rounds):
+        moved = _propagate(placed, shards, quota, turn)
         if moved is None:
             break
         placed = moved
