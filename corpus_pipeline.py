@@ -17,8 +17,8 @@ from gridlens.sources.files import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that no quality rule rejects."""
-    return quality.keep_good(docs)
+    """Documents that no quality rule rejects; toxic terms are learned from the labelled ones."""
+    return quality.keep_good(docs, quality.toxic_terms(docs, read_table(spark, tables, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
