@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from gridlens.llm import licenses, lines
+from gridlens.llm.license_templates import TEMPLATES
 from tests.llm import plain
 
 BANNER = "Sign up for our weekly letter to get all of the latest offers and news"
@@ -60,21 +64,69 @@ def test_copies_and_odd_rows_stay_whole(spark):
     assert lines.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
-def test_notices_are_found_in_lines_and_whole_documents(spark):
+def test_notices_are_found_anywhere(spark):
+    mit, apache = TEMPLATES["MIT"][0], TEMPLATES["Apache-2.0"][0]
+    header = "\n".join(" * " + " ".join(apache.split()[i : i + 9]) for i in range(0, len(apache.split()), 9))
     rows = [
         (1, "Some text.\n  released under the mit license!\nMore text."),
         (2, "This work is licensed under the GNU General Public License, version 2."),
         (3, "Licensed under\nthe Apache License,\nVersion 2.0."),
         (4, "The license of this car was not released under any law."),
         (1, "All rights reserved."),
+        (20, f"MIT License\n\nCopyright (c) 2020 Somebody\n\n{mit}"),
+        (21, f"/*\n{header}\n */\nint main() {{ return 0; }}\n"),
+        (22, "This file is released under the MIT License. See the file for more."),
+        (23, TEMPLATES["BSD-2-Clause"][0]),
+        (24, f"{TEMPLATES['BSD-3-Clause'][0]}\n{mit}\n{mit}"),
+        (25, " ".join(mit.split()[: len(mit.split()) // 2])),
     ]
-    docs = spark.createDataFrame(rows + plain.ODD_TEXTS, "doc_id long, text string")
-    got = sorted((r.doc_id, r.line is None, r.license) for r in licenses.license_notices(docs).collect())
-    assert got == [(1, False, "MIT"), (1, False, "all rights reserved"), (2, False, "GPL-2.0"), (3, True, "Apache-2.0")]
-
-
-def test_scores_equal_plain_dice(spark):
-    text = "Released under the old MIT License."
-    mit, own = (list(zip(w, w[1:])) for w in (["released", "under", "the", "mit", "license"], ["released", "under", "the", "old", "mit", "license"]))
-    r = licenses.license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string"), threshold=0.5).first()
-    assert r.dice == 2 * len(set(mit) & set(own)) / (len(mit) + len(own))
+    docs = spark.createDataFrame([(*r, 1) for r in rows + plain.ODD_TEXTS], "doc_id long, text string, license int")
+    got = sorted((r.doc_id, r.first_word, r.license) for r in licenses.license_notices(docs).collect())
+    assert [(i, name) for i, _, name in got] == [
+        (1, "all rights reserved"), (1, "MIT"), (2, "GPL-2.0"), (3, "Apache-2.0"), (20, "MIT"), (21, "Apache-2.0"),
+        (22, "MIT"), (23, "BSD-2-Clause"), (24, "BSD-3-Clause"), (24, "MIT"), (24, "MIT"),
+    ]
+    assert licenses.license_notices(docs.limit(0)).collect() == []
+
+
+def plain_notices(text, templates, threshold):
+    """Compare every stretch with every template."""
+
+    def pairs(text):
+        w = re.findall("[a-z0-9]+", text.lower())
+        return list(zip(w, w[1:]))
+
+    def best(found):
+        return [a for a in found if not any(a[3] <= b[3] + b[4] and b[3] <= a[3] + a[4] and rank(b) > rank(a) for b in found)]
+
+    def rank(x):
+        return x[0], x[1], -x[3], -x[2]
+
+    own, kept = pairs(text), []
+    for number, (_, template) in enumerate(templates):
+        t, found = pairs(template), []
+        for i in range(len(own)):
+            stretch = set(own[i : i + len(t)])
+            common = len(stretch & set(t))
+            dice = 2 * common / (len(stretch) + len(set(t)))
+            if own[i] in t and dice >= threshold:
+                found.append((common, dice, number, i, min(len(t), len(own) - i)))
+        # Stretches of one template overlap if they start within its length.
+        kept += [a for a in found if not any(abs(a[3] - b[3]) <= len(t) and rank(b) > rank(a) for b in found)]
+    return sorted((i, n + 1, templates[number][0], dice) for _, dice, number, i, n in best(kept))
+
+
+def test_notices_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    templates = {name: tuple(" ".join(rng.choices("abcdefgh", k=n)) for n in sizes) for name, sizes in {"x": (3, 12), "y": (7,), "z": (25,)}.items()}
+    flat = [(name, t) for name, texts in templates.items() for t in texts]
+    rows = []
+    for i in range(150):
+        parts = [rng.choice(flat)[1].split() if rng.random() < 0.5 else rng.choices("abcdefghij", k=9) for _ in range(rng.randint(0, 8))]
+        rows.append((i, ", ".join(w for part in parts for w in part if rng.random() < 0.95)))
+    got = {}
+    for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string"), templates, 0.7).collect():
+        got.setdefault(r.doc_id, []).append((r.first_word, r.n_words, r.license, r.dice))
+    assert len(got) > 50
+    for i, text in rows:
+        assert sorted(got.get(i, [])) == plain_notices(text, flat, 0.7)
