@@ -80,8 +80,8 @@ def latest_rows(rows: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def current_rows(grid: DataFrame) -> DataFrame:
-    """Stored readings with a time, in the current table's columns."""
+def current_rows(grid: DataFrame, *also: Column) -> DataFrame:
+    """Stored readings with a time, in the current table's columns and the columns `also`."""
     return grid.where(F.col(S.TIME_COL).isNotNull()).select(
         F.col(S.ZONE_ID_COL).alias("zone_id"),
         F.col(S.TIME_COL).alias(S.TS),
@@ -90,6 +90,7 @@ def current_rows(grid: DataFrame) -> DataFrame:
         F.col(S.CFE_COL).alias(S.CFE),
         F.col(S.ESTIMATED_COL).alias("data_estimated"),
         F.col(S.INGESTED_COL).alias("ingested_at"),
+        *also,
     )
 
 
@@ -109,8 +110,8 @@ def _read_or_none(
 
 def _manifest(spark: SparkSession, table: str) -> dict[str, Row]:
     """The committed manifest rows by partition: one per calendar period and zone bucket."""
-    commits = _commits(spark, table)
-    latest = commits.orderBy(F.desc("version")).first() if commits is not None else None
+    committed = commits(spark, table)
+    latest = committed.orderBy(F.desc("version")).first() if committed is not None else None
     if latest is None:
         return {}
     rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/manifests/{latest.key}").collect()
@@ -162,16 +163,16 @@ def merge_current(spark: SparkSession, batch: DataFrame, table: str, grain: str
     kept = [tuple(held) for part, held in manifest.items() if part not in set(touched)]
     rows = kept + [(part, folder, grain, buckets) for part in touched]
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{table}/manifests/{folder}")
-    _commit(spark, table, _latest_version(spark, table) + 1, folder)
+    commit(spark, table, latest_version(spark, table) + 1, folder)
 
 
 def replaced_partitions(spark: SparkSession, table: str) -> DataFrame:
     """Folders below `table` that earlier commits used and the latest one does not."""
-    commits = _commits(spark, table)
-    if commits is None:
+    committed = commits(spark, table)
+    if committed is None:
         return spark.createDataFrame([], "path string")
     # One short key per merge.
-    keys = [r.key for r in commits.orderBy("version").collect()]
+    keys = [r.key for r in committed.orderBy("version").collect()]
     path = F.concat(F.lit("data/"), "folder", F.lit("/part="), "part").alias("path")
     every = spark.read.schema(MANIFEST_SCHEMA).parquet(*[f"{table}/manifests/{key}" for key in keys])
     latest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/manifests/{keys[-1]}")
@@ -201,21 +202,21 @@ def upsert_in_batches(spark: SparkSession, grid: DataFrame, table: str, grain: s
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("key", T.StringType())])
 
 
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
+def commits(spark: SparkSession, table: str) -> DataFrame | None:
     return _read_or_none(spark, f"{table}/_commits", _COMMIT_SCHEMA, "json", recursive=True)
 
 
-def _commit(spark: SparkSession, table: str, version: int, key: str) -> None:
+def commit(spark: SparkSession, table: str, version: int, key: str) -> None:
     spark.createDataFrame([(version, key)], _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{table}/_commits/{version}"
     )
 
 
-def _latest_version(spark: SparkSession, table: str) -> int:
-    commits = _commits(spark, table)
-    if commits is None:
+def latest_version(spark: SparkSession, table: str) -> int:
+    committed = commits(spark, table)
+    if committed is None:
         return 0
-    latest = commits.agg(F.max("version")).first()[0]
+    latest = committed.agg(F.max("version")).first()[0]
     return int(latest or 0)
 
 
@@ -235,7 +236,7 @@ LEDGER_SCHEMA = T.StructType([T.StructField("batch", T.StringType())])
 
 def read_state(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed monthly state (empty before the first commit)."""
-    version = _latest_version(spark, table)
+    version = latest_version(spark, table)
     if version == 0:
         return spark.createDataFrame([], STATE_SCHEMA)
     return spark.read.schema(STATE_SCHEMA).parquet(f"{table}/v={version}/state")
@@ -253,7 +254,7 @@ def merge_state_batches(spark: SparkSession, batch_states: DataFrame, table: str
     Batches already in the ledger are skipped, so repeating a run after a
     stop merges nothing twice.  Returns the committed version.
     """
-    version = _latest_version(spark, table)
+    version = latest_version(spark, table)
     ledger = _ledger(spark, table, version)
     fresh = batch_states.withColumn("batch", F.col("batch").cast("string")).join(ledger, "batch", "left_anti")
     merged = merge_state(read_state(spark, table).unionByName(fresh.drop("batch")), STATE_KEYS)
@@ -262,7 +263,7 @@ def merge_state_batches(spark: SparkSession, batch_states: DataFrame, table: str
     nxt = version + 1
     merged.write.mode("overwrite").parquet(f"{table}/v={nxt}/state")
     new_ledger.write.mode("overwrite").parquet(f"{table}/v={nxt}/ledger")
-    _commit(spark, table, nxt, "state")
+    commit(spark, table, nxt, "state")
     return nxt
 
 
@@ -320,10 +321,10 @@ def _extremes(table_rows: DataFrame, reading: str) -> DataFrame:
 
 def read_corrected_state(spark: SparkSession, table: str) -> DataFrame:
     """The corrected monthly state as last committed (empty before the first merge)."""
-    commits = _commits(spark, table)
-    if commits is None:
+    committed = commits(spark, table)
+    if committed is None:
         return spark.createDataFrame([], CORRECTED_SCHEMA)
-    latest = commits.orderBy(F.desc("version")).first().key
+    latest = committed.orderBy(F.desc("version")).first().key
     return spark.read.schema(CORRECTED_SCHEMA).parquet(f"{table}/states/{latest}")
 
 
@@ -338,9 +339,9 @@ def merge_corrections(spark: SparkSession, batch: DataFrame, table: str) -> int:
     Landing days merged before are skipped.  Changes, state and days become visible with one commit record, so a
     merge that stopped can be run again.  Only one merge may run at a time.
     """
-    commits = _commits(spark, table)
+    committed = commits(spark, table)
     # One short key for each merge.
-    folders = [r.key for r in commits.orderBy("version").collect()] if commits is not None else []
+    folders = [r.key for r in committed.orderBy("version").collect()] if committed is not None else []
     batch = batch.withColumn("batch", F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none")))
     done = spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{table}/days/{f}" for f in folders]) if folders else spark.createDataFrame([], LEDGER_SCHEMA)
     days = [r.batch for r in batch.select("batch").distinct().join(done, "batch", "left_anti").collect()]
@@ -391,7 +392,7 @@ def merge_corrections(spark: SparkSession, batch: DataFrame, table: str) -> int:
             whole = whole.withColumn(f"{stat}_{m}", F.when(some, value))
     whole.select(*CORRECTED_SCHEMA.fieldNames()).write.parquet(f"{table}/states/{folder}")
     spark.createDataFrame([(d,) for d in days], LEDGER_SCHEMA).coalesce(1).write.parquet(f"{table}/days/{folder}")
-    _commit(spark, table, len(folders) + 1, folder)
+    commit(spark, table, len(folders) + 1, folder)
     return len(days)
 
 
@@ -413,11 +414,11 @@ YEARLY_SCHEMA = T.StructType(
 
 
 def committed_years(spark: SparkSession, table: str) -> set[str]:
-    commits = _commits(spark, table)
-    if commits is None:
+    committed = commits(spark, table)
+    if committed is None:
         return set()
     # One commit record per calendar year of the data.
-    return {r[0] for r in commits.select("key").collect()}
+    return {r[0] for r in committed.select("key").collect()}
 
 
 def backfill_yearly(spark: SparkSession, readings: DataFrame, table: str, stop_after: int | None = None) -> list[str]:
@@ -451,7 +452,7 @@ def backfill_yearly(spark: SparkSession, readings: DataFrame, table: str, stop_a
             .partitionBy(S.YEAR)
             .parquet(f"{table}/data")
         )
-        _commit(spark, table, len(done) + len(ran) + 1, key)
+        commit(spark, table, len(done) + len(ran) + 1, key)
         ran.append(key)
     return ran
 

@@ -22,10 +22,12 @@ from gridlens.functions import (
     year_start,
 )
 from gridlens.operators import corrections as K
+from gridlens.operators import feeds as D
 from gridlens.operators import landing as L
 from gridlens.operators import normalize as N
 from gridlens.operators import quality as Q
 from gridlens.operators import ranking as R
+from gridlens.operators import recovery as X
 from gridlens.operators import series as V
 from gridlens.operators import summaries as A
 from gridlens.operators import upsert as U
@@ -476,6 +478,25 @@ def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def quarantine_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Bad delivered rows that could be repaired and loaded, with the reason that they were set aside for."""
+    table = job_folder(spark, "quarantine_recovery")
+    delivered = _csv(spark, root)
+    J.quarantine(delivered, f"{table}/readings", f"{table}/quarantine")
+    X.recover(spark, delivered, table)
+    return X.read_recovered(spark, table)
+
+
+def report_without_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly means per country with all feeds, and without each one."""
+    return D.yearly_without_feed(_grid(spark, root))
+
+
+def similar_zones(spark: SparkSession, root: str) -> DataFrame:
+    """For each zone the five whose monthly carbon intensity moves most like its own."""
+    return D.similar_zones(_grid(spark, root))
+
+
 # Stored tables kept current ------------------------------------------------------------------
 
 

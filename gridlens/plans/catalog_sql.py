@@ -495,3 +495,48 @@ SELECT zone_id, ts, r.country, ingested_at, carbon_intensity, m AS median_carbon
        carbon_intensity = y.min_carbon_intensity AS sets_minimum, carbon_intensity = y.max_carbon_intensity AS sets_maximum
 FROM r JOIN ({YEARLY_STATS_SQL}) y ON y.country IS NOT DISTINCT FROM r.country AND y.year = year(ts)
 WHERE carbon_intensity > 2 * m OR carbon_intensity < m / 2"""
+
+REPORT_WITHOUT_FEED_SQL = f"""
+WITH g AS (SELECT *, split_part(Data_source, ' | ', 1) AS feed FROM grid_readings WHERE Datetime__UTC_ IS NOT NULL),
+     feeds AS (SELECT DISTINCT feed FROM g),
+     names AS ({COUNTRY_SPELLING_REPORT_SQL}),
+     ranked AS (
+       SELECT f.feed AS without, g.*,
+              row_number() OVER (PARTITION BY f.feed, Zone_Id, Datetime__UTC_
+                                 ORDER BY Ingested_at DESC, Carbon_intensity_gCO_eq_kWh__direct_ DESC NULLS LAST,
+                                          Carbon_free_energy_percentage__CFE__ DESC NULLS LAST,
+                                          Data_estimated DESC NULLS LAST, Country DESC NULLS LAST) AS r
+       FROM (SELECT feed FROM feeds UNION ALL SELECT NULL) f JOIN g ON f.feed IS NULL OR g.feed <> f.feed),
+     y AS (SELECT without, n.main_spelling AS country, CAST(year(Datetime__UTC_) AS INTEGER) AS year, count(*) AS readings,
+                  avg(Carbon_intensity_gCO_eq_kWh__direct_) AS carbon, avg(Carbon_free_energy_percentage__CFE__) AS cfe
+           FROM ranked LEFT JOIN names n ON n.spelling = Country WHERE r = 1 GROUP BY ALL),
+     keys AS (SELECT f.feed, k.country, k.year FROM feeds f
+              JOIN (SELECT DISTINCT without, country, year FROM y) k ON k.without IS NULL OR k.without = f.feed GROUP BY ALL)
+SELECT k.feed, k.country, k.year, coalesce(a.readings, 0) AS readings, a.carbon AS avg_carbon_intensity, a.cfe AS avg_cfe,
+       coalesce(b.readings, 0) AS without_readings, b.carbon AS without_avg_carbon_intensity, b.cfe AS without_avg_cfe
+FROM keys k
+LEFT JOIN y a ON a.without IS NULL AND a.country IS NOT DISTINCT FROM k.country AND a.year = k.year
+LEFT JOIN y b ON b.without = k.feed AND b.country IS NOT DISTINCT FROM k.country AND b.year = k.year"""
+
+SIMILAR_ZONES_SQL = f"""
+WITH m AS (SELECT zone_id, date_trunc('month', ts) AS month, avg(carbon_intensity) AS v
+           FROM ({READINGS_UPSERT_SQL}) WHERE carbon_intensity IS NOT NULL GROUP BY 1, 2),
+     p AS (SELECT a.zone_id, b.zone_id AS similar_zone_id, corr(a.v, b.v) AS correlation, CAST(count(*) AS INTEGER) AS shared_months
+           FROM m a JOIN m b ON a.month = b.month AND a.zone_id <> b.zone_id GROUP BY 1, 2
+           HAVING count(*) >= 12 AND min(a.v) < max(a.v) AND min(b.v) < max(b.v))
+SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY zone_id ORDER BY correlation DESC, similar_zone_id) <= 5"""
+
+
+def _comma_measure(x: str) -> str:
+    point = f"CASE WHEN regexp_full_match({x}, '[^,.]*,[^,.]*') THEN replace({x}, ',', '.') ELSE {x} END"
+    return _measure(f"({point})")
+
+
+QUARANTINE_RECOVERY_SQL = f"""
+WITH n AS (SELECT zone_id, country, count(*) AS n FROM csv_readings WHERE {_trim('country')} <> '' GROUP BY 1, 2),
+     u AS (SELECT zone_id, arg_min(country, (-n, country)) AS usual FROM n GROUP BY 1)
+SELECT * FROM (
+  SELECT {_utc_time('datetime_utc')} AS ts, CASE WHEN {_trim('country')} <> '' THEN country ELSE usual END AS country, q.zone_id,
+         {_comma_measure('carbon_intensity_direct')} AS carbon_intensity, {_comma_measure('cfe_percentage')} AS cfe, reason
+  FROM ({QUARANTINE_BAD_READINGS_SQL}) q LEFT JOIN u USING (zone_id))
+WHERE ts IS NOT NULL AND country IS NOT NULL AND (carbon_intensity IS NOT NULL OR cfe IS NOT NULL)"""

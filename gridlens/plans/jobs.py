@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -367,10 +366,8 @@ def quarantine(delivered: DataFrame, readings_table: str, quarantine_table: str)
     """Validate delivered CSV text: good rows to `readings_table` normalised, bad rows with
     their reason to `quarantine_table`, every input row in exactly one of them.
 
-    Rows are tagged once and kept (memory, spilling to disk) while both tables
-    are written, so the text is scanned and checked once.
+    The text is read once for each table, so none of it has to be kept in between.
     """
-    tagged = delivered.withColumn("reason", rejection_reason()).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = delivered.withColumn("reason", rejection_reason())
     normalize_text(tagged.where(F.col("reason").isNull())).write.mode("overwrite").parquet(readings_table)
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_table)
-    tagged.unpersist()

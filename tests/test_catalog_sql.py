@@ -58,6 +58,9 @@ CASES = {
     "country_spelling_report": (C.country_spelling_report, Q.COUNTRY_SPELLING_REPORT_SQL),
     "late_arrivals_report": (C.late_arrivals_report, Q.LATE_ARRIVALS_REPORT_SQL),
     "quarantine_bad_readings": (C.quarantine_bad_readings, Q.QUARANTINE_BAD_READINGS_SQL),
+    "quarantine_recovery": (C.quarantine_recovery, Q.QUARANTINE_RECOVERY_SQL),
+    "report_without_feed": (C.report_without_feed, Q.REPORT_WITHOUT_FEED_SQL),
+    "similar_zones": (C.similar_zones, Q.SIMILAR_ZONES_SQL),
     "scan_parquet": (C.scan_parquet, Q.SCAN_PARQUET_SQL),
     "scan_by_extension": (C.scan_by_extension, Q.SCAN_BY_EXTENSION_SQL),
     "landing_audit": (C.landing_audit, Q.LANDING_AUDIT_SQL),
