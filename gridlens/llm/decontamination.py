@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.llm.expressions import keeps_columns
 from gridlens.llm.words import NOT_ALPHANUMERIC, blocks, split_words
 
 #: Free positions between documents, so that no match spans two of them.
@@ -275,6 +276,7 @@ def summarise(matches: DataFrame) -> DataFrame:
     )
 
 
+@keeps_columns
 def remove_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, with their columns unchanged."""
     hit = (

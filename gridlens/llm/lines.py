@@ -22,7 +22,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.expressions import let
+from gridlens.llm.expressions import keeps_columns, let
 from gridlens.llm.stored import stored
 
 #: Leading words by which the tree branches, below the number of words.
@@ -174,6 +174,7 @@ def recurring_lines(docs: DataFrame, min_texts: int = 10, min_total: int = 100)
     return dropped.groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_set("ats"))).alias("lines"))
 
 
+@keeps_columns
 def drop_recurring_lines(docs: DataFrame, min_texts: int = 10, min_total: int = 100) -> DataFrame:
     """`docs` without recurring lines, and the number of them as `n_dropped`.
 

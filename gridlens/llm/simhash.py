@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gridlens.llm.components import connected_components
+from gridlens.llm.expressions import keeps_columns
 from gridlens.llm.stored import stored
 from gridlens.llm.words import SPACES, blocks, split_words
 
@@ -200,6 +201,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4) -> DataFr
     return marked.join(groups, "print").select("doc_id", "text_hash", "print", "group", "component_id")
 
 
+@keeps_columns
 def keep_one(docs: DataFrame, size: int = 4, distance: int = 4) -> DataFrame:
     """`docs` with one document of each group of near duplicates, that of the smallest doc_id."""
     groups = stored(near_duplicates(docs, size, distance), "near_duplicates")
