@@ -51,7 +51,7 @@ def test_stopped_merge_leaves_the_table_whole(spark, folder, monkeypatch):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as stopped:
-        stopped.setattr(U, "_commit", stop)
+        stopped.setattr(U, "commit", stop)
         with pytest.raises(KeyboardInterrupt):
             U.merge_current(spark, second, folder)
     assert U.read_current(spark, folder).orderBy("zone_id").collect() == before
@@ -147,7 +147,7 @@ def test_corrections_do_not_depend_on_batches(spark, folder, monkeypatch):
     U.merge_corrections(spark, _rows(spark, by_day[0]), table)
     before = state(table)
     with monkeypatch.context() as stopped:
-        stopped.setattr(U, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        stopped.setattr(U, "commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
         with pytest.raises(KeyboardInterrupt):
             U.merge_corrections(spark, _rows(spark, rows), table)
     assert state(table) == before
