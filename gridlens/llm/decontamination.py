@@ -35,6 +35,10 @@ from gridlens.llm.words import NOT_ALPHANUMERIC, blocks, split_words
 #: Free positions between documents, so that no match spans two of them.
 GAP = 32
 
+#: An index row has the postings of some megabytes of text.  Readers decode a row group of such
+#: rows at once, so each row is a group of its own, however many blocks a task writes.
+ONE_BLOCK_A_GROUP = {"parquet.block.row.count.limit": "1"}
+
 INDEX_SCHEMA = (
     "doc_ids array<bigint>, text_hashes array<bigint>, doc_words array<int>, "
     "terms array<string>, counts array<int>, positions array<int>"
@@ -78,7 +82,7 @@ def _index_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def build_index(docs: DataFrame, path: str) -> DataFrame:
     """Write the positional index of `docs` (doc_id, text) to `path` and return it."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    rows.mapInArrow(_index_block, INDEX_SCHEMA).write.option("compression", "zstd").parquet(path)
+    rows.mapInArrow(_index_block, INDEX_SCHEMA).write.options(compression="zstd", **ONE_BLOCK_A_GROUP).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
