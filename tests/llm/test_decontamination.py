@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import re
 
+import pyarrow.parquet as pq
+
 from gridlens.llm import decontamination as D
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -92,3 +95,16 @@ def test_contaminated_documents_are_removed(spark, folder):
     left = D.remove_contaminated(docs, found)
     assert left.columns == docs.columns
     assert {r.text for r in left.collect()} == {d[1] for d in DOCS if not by_hand([d], ITEMS, 10)[0][4]}
+
+
+def test_blocks_of_the_index_are_read_one_by_one(spark, folder):
+    held = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(held)
+    spark.conf.set(held, "2")  # so that a few documents make several blocks
+    try:
+        D.build_index(spark.createDataFrame(DOCS, "doc_id long, text string").coalesce(1), f"{folder}/index")
+    finally:
+        spark.conf.set(held, before)
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/index/*.parquet")]
+    groups = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
+    assert groups == [1] * -(-len(DOCS) // 2)
