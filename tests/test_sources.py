@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import gzip
 import os
 
 import pytest
@@ -139,3 +140,21 @@ def test_landed_csv_with_other_headers_is_rejected(spark, small, folder):
     IO.write_csv(landed.select(*reversed(landed.columns)), f"{folder}/{J.COUNTRY_FOLDER}=Valmora")
     with pytest.raises(Exception, match="CSV header"):
         J.read_landed_format(spark, folder, "csv").collect()
+
+
+def test_landed_csv_is_compressed_and_copies_are_not_sorted(spark, small, folder, monkeypatch):
+    grid = IO.read_table(spark, small, "grid_readings")
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during = spark.conf.get(setting), {}
+
+    def write(df, path, fmt, **how):
+        during[fmt] = int(spark.conf.get(setting))
+        IO.write_format(df, path, fmt, **how)
+
+    monkeypatch.setattr(J, "write_format", write)
+    landed = J.land(grid, folder)["csv"]
+    assert during["csv"] > 0 and during["avro"] > 0 and spark.conf.get(setting) == before
+    files = glob.glob(f"{landed}/*/part-*")
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    with gzip.open(files[0], "rt", encoding="utf-8") as lines:
+        assert S.TIME_HEADER in next(lines)
