@@ -73,34 +73,34 @@ def yearly_revisions(grid: DataFrame) -> DataFrame:
 def complete_hours(grid: DataFrame) -> DataFrame:
     """Both measures for every hour between a zone's first and last reading, gaps filled on a straight line.
 
-    Windows run over one row per zone and hour, so a zone's share is bounded by
-    the calendar however many rows it has.
+    Windows run over one row per zone and hour with a reading, so a zone's share is
+    bounded by the calendar however many rows it has.  Each row finds its neighbours
+    with a value there; the missing hours after it are then added from that row alone.
     """
     epoch = F.lit("1970-01-01")
     hour = F.datediff(F.to_date(S.TS), epoch) * 24 + hour_of(S.TS)
     known = latest_rows(current_rows(grid)).groupBy("zone_id", hour.alias("hour")).agg(*[F.avg(m).alias(m) for m in S.MEASURES])
     forward = Window.partitionBy("zone_id").orderBy("hour")
-    backward = Window.partitionBy("zone_id").orderBy(F.desc("hour"))
-    until = F.coalesce(F.lead("hour").over(forward) - 1, F.col("hour"))
-    every = known.withColumn("until", until).withColumn("at", F.explode(F.sequence("hour", "until"))).select(
-        "zone_id", F.col("at").alias("hour"), *[F.when(F.col("at") == F.col("hour"), F.col(m)).alias(m) for m in S.MEASURES]
-    )
+    later = Window.partitionBy("zone_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
 
     def nearest(measure: str, window) -> Column:
         point = F.when(F.col(measure).isNotNull(), F.struct("hour", F.col(measure).alias("value")))
         return F.last(point, ignorenulls=True).over(window)
 
-    for m in S.MEASURES:
-        every = every.withColumn(f"_before_{m}", nearest(m, forward)).withColumn(f"_after_{m}", nearest(m, backward))
+    until = F.coalesce(F.lead("hour").over(forward) - 1, F.col("hour"))
+    spans = known.select("*", until.alias("until"), *[nearest(m, forward).alias(f"_before_{m}") for m in S.MEASURES])
+    spans = spans.select("*", *[nearest(m, later).alias(f"_after_{m}") for m in S.MEASURES])
+    every = spans.withColumn("at", F.explode(F.sequence("hour", "until")))
     columns = []
     for m in S.MEASURES:
         a, b = F.col(f"_before_{m}"), F.col(f"_after_{m}")
-        line = a["value"] + (b["value"] - a["value"]) * (F.col("hour") - a["hour"]) / (b["hour"] - a["hour"])
+        value = F.when(F.col("at") == F.col("hour"), F.col(m))
+        line = a["value"] + (b["value"] - a["value"]) * (F.col("at") - a["hour"]) / (b["hour"] - a["hour"])
         columns += [
-            F.when(F.col(m).isNotNull(), F.col(m)).when(a.isNotNull() & b.isNotNull(), line).alias(m),
-            (F.col(m).isNull() & a.isNotNull() & b.isNotNull()).alias(f"{m}_filled"),
+            F.when(value.isNotNull(), value).when(a.isNotNull() & b.isNotNull(), line).alias(m),
+            (value.isNull() & a.isNotNull() & b.isNotNull()).alias(f"{m}_filled"),
         ]
-    start = epoch.cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))
+    start = epoch.cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("at"))
     return every.select("zone_id", start.alias(S.TS), *columns)
 
 

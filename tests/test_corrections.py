@@ -99,3 +99,14 @@ def test_complete_hours_of_some_zones(spark, odd):
     grid = IO.read_table(spark, odd, "grid_readings").where(F.col("Zone_Id").isin(zones))
     assert_same_table(complete_hours(grid).toPandas(), con.execute(Q.COMPLETE_HOURLY_SERIES_SQL).df())
     assert complete_hours(grid.limit(0)).count() == 0
+
+
+def test_complete_hours_sorts_each_zone_once_in_each_direction(spark, small):
+    from gridlens.sources.files import read_table
+
+    hours = complete_hours(read_table(spark, small, "grid_readings"))
+    plan = hours._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    windows = [i for i, line in enumerate(plan) if " Window " in line]
+    assert len(windows) == 2
+    # The missing hours are added after both, so that no window holds them.
+    assert next(i for i, line in enumerate(plan) if "Generate explode" in line) < min(windows)
