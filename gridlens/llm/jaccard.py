@@ -12,8 +12,10 @@ through others, need no comparison.  Within such a family, documents are put
 into groups by their smallest tokens, which similar ones mostly share.
 
 Equal sets count once.  In a family only as many links are kept as connect its
-members.  A family with very many tokens is dealt to several tasks, each comparing
-two parts of it.  Tokens have 64 bits, so in fewer than one of 10^12 comparisons do
+members.  Common passages can lead to a family with very many tokens.  It is first split by
+rare tokens: if the tokens of two linked sets are put in order of how many members have them,
+the sets have one in common among the first that may differ and one more.  What is then
+still as large is dealt to several tasks, each comparing two parts of it.  Tokens have 64 bits, so in fewer than one of 10^12 comparisons do
 different shingles of two documents count as the same.
 """
 
@@ -23,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -215,6 +217,30 @@ def _in_blocks(docs: DataFrame, size: int, schema: T.StructType | str, rows) ->
     return docs.mapInArrow(work, schema)
 
 
+def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each token of each member of a family, with the number of the member's tokens."""
+    for batch in batches:
+        for block in blocks([batch], "tokens", limit=4 << 20):
+            sets = [np.frombuffer(x, "<i8") for x in block.column("tokens").to_pylist()]
+            n = np.array([len(x) for x in sets])
+            family, key = (np.repeat(block.column(c).to_numpy(), n) for c in ("family", "key"))
+            columns = {"family": family, "token": np.concatenate(sets), "key": key, "size": np.repeat(n, n)}
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
+
+
+def _split_by_rare_tokens(members: DataFrame, percent: int) -> DataFrame:
+    """(key, family) with smaller families, which no link crosses; members without a rare token in common with others are left out."""
+    tokens = members.select("family", "key", "tokens").mapInArrow(_one_by_one, "family bigint, token bigint, key bigint, size bigint")
+    holders = F.count("*").over(Window.partitionBy("family", "token"))
+    recurring = tokens.withColumn("holders", holders).where("holders > 1")
+    own = Window.partitionBy("key")
+    # Tokens that no other member has come first, and are not among these rows.
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "token"))
+    rare = recurring.withColumn("place", place).where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
+    dealt = rare.select(F.xxhash64("family", "token").alias("part"), "key").repartition("part").sortWithinPartitions("part")
+    return connected_components(dealt.mapInArrow(_first_of_run, "a bigint, b bigint")).toDF("key", "family")
+
+
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of `docs` (doc_id, text).
 
@@ -250,7 +276,13 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
     members = _in_blocks(docs, size, "key bigint, tokens binary", tokens).join(families, "key").dropDuplicates(["key"])
     members = stored(members, "family_tokens")
-    whole = members.groupBy("family").agg(F.ceil(F.sum(F.octet_length("tokens")) / (8 * TOGETHER // 2)).cast("int").alias("of"))
+    n_tokens = F.sum(F.octet_length("tokens")) / 8
+    large = members.groupBy("family").agg(n_tokens.alias("n")).where(F.col("n") > TOGETHER).select("family")
+    if not large.isEmpty():
+        crowded = members.join(large, "family", "left_semi")
+        apart = crowded.drop("family").join(_split_by_rare_tokens(crowded, percent), "key")
+        members = stored(members.join(large, "family", "left_anti").unionByName(apart), "family_tokens")
+    whole = members.groupBy("family").agg(F.ceil(n_tokens / (TOGETHER // 2)).cast("int").alias("of"))
     of = F.when(F.col("of") > 2, F.col("of")).otherwise(1)
     own = F.pmod(F.xxhash64("key"), of).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), of - 1), lambda x: F.least(x, own) * of + F.greatest(x, own))

@@ -78,3 +78,13 @@ def test_linked_sets_have_an_equal_part():
             for k in range(i):
                 if 100 * len(exact[i] & exact[k]) >= 85 * len(exact[i] | exact[k]):
                     assert parts[sets.key[i]] & parts[sets.key[k]]
+
+
+def test_a_family_that_only_a_common_passage_connects_is_split(spark):
+    # 200 sets share 80 of 100 tokens; two others are near copies that have the same 80 tokens.
+    common = list(range(80))
+    sets = {k: common + list(range(1000 * k, 1000 * k + 20)) for k in range(1, 201)}
+    sets |= {500: common + list(range(500_000, 500_020)), 501: common + list(range(500_001, 500_021))}
+    rows = [(7, k, bytearray(np.array(x, dtype="<i8").tobytes())) for k, x in sets.items()]
+    members = spark.createDataFrame(rows, "family long, key long, tokens binary")
+    assert {(r.key, r.family) for r in jaccard._split_by_rare_tokens(members, 85).collect()} == {(500, 500), (501, 500)}
