@@ -3,8 +3,9 @@
 Every clustered word is a node of its own; the rarest words share a node with words
 of the same ending.  Exchange clustering moves nodes between classes while that
 raises the likelihood of the corpus's bigrams.  It starts with the most frequent
-words, one after another.  All clustered words then move at once, in rounds: Spark counts the classes
-on both sides of each word, and the word joins the class that these fit best.
+words, whose bigrams fit in one table.  All nodes are then exchanged in rounds: Spark counts the
+classes on both sides of each node, and tasks move their nodes one after another, each to the
+class that raises the likelihood most.  Rounds go on while the likelihood of the whole corpus rises.
 A token's probability is that of its class after the previous token's class, times that of its
 node in the class, times that of the word in its node.  Absolute discounting leaves each node of
 the rarest words some probability for words that training has not seen, taken as one event.
@@ -37,8 +38,11 @@ LISTED = 1_000_000
 ENDINGS = 512
 CLASSES = 32
 DISCOUNT = 0.5
-#: Rounds in which all clustered words move.
-ROUNDS = 1
+#: Most rounds in which all nodes are exchanged.
+ROUNDS = 3
+#: About so many nodes are exchanged one after another, groups of them side by side.  A node's number
+#: decides on its group, so that classes do not depend on how Spark deals out the rows.
+GROUP = 4096
 #: Weight of a class's overall share in its probability after another class.
 PRIOR = 100.0
 
@@ -90,6 +94,39 @@ def _gain(x: np.ndarray, more: np.ndarray | float) -> np.ndarray:
     return y * np.log(np.maximum(y, 1)) - x * np.log(np.maximum(x, 1))
 
 
+def _likelihood(table: np.ndarray) -> float:
+    """The part of the bigrams' log likelihood that depends on the classes, given the counts of class pairs."""
+    return sum(_gain(np.zeros_like(n), n).sum() * sign for n, sign in ((table, 1), (table.sum(axis=0), -1), (table.sum(axis=1), -1)))
+
+
+def _move(table: np.ndarray, old: int | None, before: np.ndarray, after: np.ndarray, self_pair: float) -> int:
+    """Take a node out of its class, if it has one, and add it to the class that raises the likelihood most.
+
+    `before` and `after` count the classes on both sides of the node, without the node itself, and
+    `self_pair` how often it follows itself.  `table` counts class pairs and is kept up to date.
+    """
+    if old is not None:
+        table[old] -= after
+        table[:, old] -= before
+        table[old, old] -= self_pair
+    out, into = after.sum() + self_pair, before.sum() + self_pair
+    diagonal = np.diag(table)
+    value = (
+        _gain(table, after).sum(axis=1)
+        + _gain(table, before[:, None]).sum(axis=0)
+        - _gain(diagonal, after)
+        - _gain(diagonal, before)
+        + _gain(diagonal, after + before + self_pair)
+        - _gain(table.sum(axis=1) + before, out)  # all other tokens of a class, also those beside the node
+        - _gain(table.sum(axis=0) + after, into)
+    )
+    new = int(np.argmax(value)) if old is None or value.max() > value[old] + 1e-9 else old
+    table[new] += after
+    table[:, new] += before
+    table[new, new] += self_pair
+    return new
+
+
 def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 8) -> np.ndarray:
     """The class of each node: move nodes one by one to the class that raises the bigrams' likelihood most."""
     nodes = len(bigrams)
@@ -105,24 +142,7 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 8) -> np
             old = own[node]
             after[old] -= self_pair
             before[old] -= self_pair
-            table[old] -= after
-            table[:, old] -= before
-            table[old, old] -= self_pair
-            out, into = after.sum() + self_pair, before.sum() + self_pair
-            diagonal = np.diag(table)
-            value = (
-                _gain(table, after).sum(axis=1)
-                + _gain(table, before[:, None]).sum(axis=0)
-                - _gain(diagonal, after)
-                - _gain(diagonal, before)
-                + _gain(diagonal, after + before + self_pair)
-                - _gain(table.sum(axis=1), out)
-                - _gain(table.sum(axis=0), into)
-            )
-            new = int(np.argmax(value)) if value.max() > value[old] + 1e-9 else old
-            table[new] += after
-            table[:, new] += before
-            table[new, new] += self_pair
+            new = _move(table, old, before, after, self_pair)
             own[node], moved = new, moved + (new != old)
             member[node] = 0
             member[node, new] = 1
@@ -131,13 +151,23 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 8) -> np
     return own
 
 
-def _rejoin(contexts: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The class that each word fits best, by the classes before and after it, among classes as they are."""
-    smooth = table + 0.5
-    total = smooth.sum()
-    follows = np.log(smooth / smooth.sum(axis=1, keepdims=True) / (smooth.sum(axis=0) / total))
-    before, after = contexts[:, : len(table)], contexts[:, len(table) :]
-    return (before @ follows + after @ follows.T).argmax(axis=1)
+def _rejoin(contexts: np.ndarray, table: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
+    """The new class of each node, exchanged one after another by the classes around them.
+
+    A row of `contexts` counts the classes before a node, those after it and, if there is one
+    more column, how often it follows itself.  Nodes without classes of their `own` only join one.
+    """
+    classes = len(table)
+    table = table.astype(float)
+    found = np.empty(len(contexts), dtype=np.int64)
+    for i, around in enumerate(contexts.astype(float)):
+        before, after, self_pair = around[:classes], around[classes : 2 * classes], around[2 * classes :].sum()
+        old = None if own is None else own[i]
+        if old is not None:
+            before[old] -= self_pair
+            after[old] -= self_pair
+        found[i] = _move(table, old, before, after, self_pair)
+    return found
 
 
 def _is_listed(tokens: int, most: int | None = None) -> Column:
@@ -145,6 +175,77 @@ def _is_listed(tokens: int, most: int | None = None) -> Column:
     return (F.col("n") >= tokens / (most or LISTED)) & (F.col("n") > 1)
 
 
+def _coder(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns texts into the numbers of their tokens' nodes, four bytes each."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            keys, text = _tokens(block.column("text"))
+            ends = (4 * np.searchsorted(text, np.arange(block.num_rows + 1))).astype(np.int32)
+            data = _nodes(keys, frequent).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.Array.from_buffers(pa.binary(), block.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data)])], names=["nodes"]
+            )
+
+    return code
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The node before each token and its own; as every text closes with an END, so does what comes before a text."""
+    for block in blocks(batches, "nodes"):
+        nodes = np.frombuffer(b"".join(block.column("nodes").to_pylist()), dtype=np.int32).astype(np.int64)
+        yield np.roll(nodes, 1), nodes
+
+
+def _pair_counter(group: np.ndarray, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(size * size, dtype=np.int64)
+        for before, nodes in _neighbours(batches):
+            np.add.at(n, group[before] * size + group[nodes], 1)
+        some = np.flatnonzero(n)
+        for start in range(0, len(some), 1 << 17):
+            part = some[start : start + (1 << 17)]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(n[part])], names=["pair", "n"])
+
+    return count
+
+
+def _class_table(pairs: np.ndarray) -> np.ndarray:
+    """Counts of class pairs with a place for every class, also for the last ones if they are empty."""
+    return np.pad(pairs, (0, CLASSES - len(pairs)))
+
+
+def _exchange_round(coded: DataFrame, own: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class of every node after one exchange of all, given their classes and the counts of class pairs."""
+    around = [f"c{i}" for i in range(2 * CLASSES + 1)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros((len(own), len(around)), dtype=np.int32)  # only the pages in use take memory
+        for before, nodes in _neighbours(batches):
+            np.add.at(n.reshape(-1), nodes * len(around) + own[before], 1)
+            np.add.at(n.reshape(-1), before * len(around) + CLASSES + own[nodes], 1)
+            np.add.at(n[:, -1], nodes[before == nodes], 1)
+        some = np.flatnonzero(n.any(axis=1))
+        for start in range(0, len(some), 1 << 12):
+            part = some[start : start + (1 << 12)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, n[part].T.copy())], names=["node", *around])
+
+    def move(group: pa.Table) -> pa.Table:
+        group = group.sort_by("node")
+        node = group["node"].to_numpy()
+        contexts = np.column_stack([group[c].to_numpy() for c in around])
+        return pa.table({"node": node, "class": _rejoin(contexts, table, own[node]).astype(np.int32)})
+
+    counts = coded.mapInArrow(count, ", ".join(["node int", *(f"{c} int" for c in around)]))
+    whole = counts.groupBy("node").agg(*(F.sum(c).alias(c) for c in around))
+    groups = 1 + len(own) // GROUP
+    grouped = whole.withColumn("group", F.col("node") % groups).repartition(groups, "group")
+    found = grouped.groupBy("group").applyInArrow(move, "node int, class int").toArrow()
+    moved = own.copy()
+    moved[found["node"].to_numpy()] = found["class"].to_numpy()
+    return moved
+
+
 @dataclass
 class ClassModel:
     """Bounded tables of the model, and the stored counts of all words."""
@@ -172,59 +273,30 @@ def train(texts: DataFrame) -> ClassModel:
     core = np.union1d(listed[listed_n >= tokens / FREQUENT], [END]).astype(np.int64)
     clustered = listed_n >= tokens / CLUSTERED
     frequent = np.union1d(listed[clustered], [END]).astype(np.int64)
-    end = int(np.searchsorted(frequent, END))
-
-    def count(events: int, of_block: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Numbers of events from 0 on in all texts, given their nodes and texts."""
-
-        def in_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            n = np.zeros(events, dtype=np.int32)  # only the pages in use take memory
-            for block in blocks(batches):
-                found = of_block(*_tokens(block.column("text")))
-                if events <= len(found):
-                    n += np.bincount(found, minlength=events).astype(np.int32)
-                else:
-                    at, more = np.unique(found, return_counts=True)
-                    n[at] += more.astype(np.int32)
-            some = np.flatnonzero(n)
-            for start in range(0, len(some), 1 << 17):
-                part = some[start : start + (1 << 17)]
-                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(n[part].astype(np.int64))], names=["event", "n"])
-
-        found = texts.mapInArrow(in_tasks, "event bigint, n bigint").groupBy("event").agg(F.sum("n").alias("n")).toArrow()
-        out = np.zeros(events)
-        out[found["event"].to_numpy()] = found["n"].to_numpy()
-        return out
-
-    # The most frequent words and the endings of all others find their classes one by one.
-    nodes, core_end = len(core) + ENDINGS, int(np.searchsorted(core, END))
-
-    def core_pairs(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
-        own = _nodes(keys, core)
-        return _before(own, text, core_end) * nodes + own
-
-    first = exchange(count(nodes * nodes, core_pairs).reshape(nodes, nodes))
-    own = np.concatenate([first[_nodes(frequent, core)], first[len(core) :]])
-
-    # All clustered words then rejoin the classes by the classes around them.
-    def contexts(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
-        node = _nodes(keys, frequent)
-        before = own[_before(node, text, end)]
-        word = np.flatnonzero(keys != END)  # each has a token after it
-        return np.concatenate([node * 2 * CLASSES + before, node[word] * 2 * CLASSES + CLASSES + own[node[word + 1]]])
-
-    def class_pairs(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
-        node = _nodes(keys, frequent)
-        return own[_before(node, text, end)] * CLASSES + own[node]
 
+    # Texts are split and their words looked up once; all further counts read the nodes' numbers.
+    coded = stored(texts.mapInArrow(_coder(frequent), "nodes binary"), "coded_texts")
+
+    def count_pairs(group: np.ndarray) -> np.ndarray:
+        """How often each group of nodes follows each, given the group of every node."""
+        size = int(group.max()) + 1
+        pairs = coded.mapInArrow(_pair_counter(group, size), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        table = np.zeros(size * size)
+        table[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
+        return table.reshape(size, size)
+
+    # The most frequent words and the endings of all others find their first classes.
+    in_core = np.concatenate([_nodes(frequent, core), len(core) + np.arange(ENDINGS)])
+    own = exchange(count_pairs(in_core))[in_core]
+
+    # All nodes are then exchanged, as long as that makes the corpus more likely.
+    pairs = _class_table(count_pairs(own))
     for _ in range(ROUNDS):
-        around = count((len(frequent) + ENDINGS) * 2 * CLASSES, contexts).reshape(-1, 2 * CLASSES)
-        table = np.zeros((CLASSES, CLASSES))
-        np.add.at(table.T, own, around[:, :CLASSES])
-        moved = _rejoin(around[: len(frequent)], table)
-        moved[end] = own[end]
-        own = np.concatenate([moved, own[len(frequent) :]])
-    pairs = count(CLASSES * CLASSES, class_pairs).reshape(CLASSES, CLASSES)
+        moved = _exchange_round(coded, own, pairs)
+        after = _class_table(count_pairs(moved))
+        if _likelihood(after) <= _likelihood(pairs):
+            break
+        own, pairs = moved, after
 
     rarer = counts.where(~_is_listed(tokens, min(CLUSTERED, LISTED)) & (F.col("word") != END)).groupBy(F.col("word").bitwiseAND(ENDINGS - 1).alias("ending"))
     totals, distinct = np.zeros(ENDINGS), np.zeros(ENDINGS)

@@ -88,6 +88,41 @@ def test_words_join_the_class_that_fits_around_them():
     assert class_lm._rejoin(np.array([[0, 5, 0, 5], [7, 0, 7, 0], [0, 1, 1, 40]]), table).tolist() == [0, 1, 0]
 
 
+def _class_pairs(pairs, own, classes):
+    table = np.zeros((classes, classes))
+    np.add.at(table, (own[:, None], own[None, :]), pairs)
+    return table
+
+
+def test_a_word_is_exchanged_into_the_class_that_makes_all_pairs_most_likely():
+    rng = np.random.default_rng(5)
+    pairs, own = rng.poisson(3, (12, 12)).astype(float), np.arange(12) % 3
+    of_class = np.eye(3)[own]
+    table = _class_pairs(pairs, own, 3)
+    for node in range(12):
+        tried = [class_lm._likelihood(_class_pairs(pairs, np.where(np.arange(12) == node, c, own), 3)) for c in range(3)]
+        around = np.concatenate([pairs[:, node] @ of_class, pairs[node] @ of_class, [pairs[node, node]]])
+        assert class_lm._rejoin(around[None], table, own[[node]]).tolist() == [int(np.argmax(tried))]
+
+
+def test_words_beyond_the_most_frequent_are_exchanged_too(spark, monkeypatch):
+    # Made-up words of one ending: the first of each text and the second never take each other's place.
+    monkeypatch.setattr(class_lm, "FREQUENT", 20)
+    corpus = spark.createDataFrame([(f"n{i % 30}ing v{i * 7 % 31}ing",) for i in range(600)], "text string")
+    texts = corpus.toArrow()["text"].combine_chunks()
+
+    def likelihood(model):
+        keys, text = class_lm._tokens(texts)
+        own = model.own[class_lm._nodes(keys, model.frequent)]
+        pairs = np.zeros((class_lm.CLASSES, class_lm.CLASSES))
+        np.add.at(pairs, (np.roll(own, 1), own), 1)
+        return class_lm._likelihood(pairs)
+
+    exchanged = likelihood(class_lm.train(corpus))
+    monkeypatch.setattr(class_lm, "ROUNDS", 0)
+    assert exchanged > likelihood(class_lm.train(corpus))
+
+
 def test_odd_texts_and_no_training_text(spark, corpus):
     odd = spark.createDataFrame(plain.ODD_TEXTS, "doc_id long, text string")
     for training in (corpus, corpus.limit(0)):
