@@ -44,28 +44,44 @@ def _split(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, at, nth, words) of each line with a letter, the `nth` of these; every number reads 0."""
-    lines = F.filter(F.transform(_split(F.col("text")), lambda line, at: F.struct(at.alias("at"), line.alias("line"))), lambda x: x["line"].rlike(r"\p{L}"))
-    lines = docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), F.posexplode(lines).alias("nth", "x"))
-    return lines.select("doc_id", "text_key", "x.at", "nth", F.split(F.regexp_replace("x.line", "[0-9]+", "0"), " ").alias("words"))
+    """(doc_id, text_key, at, nth, line, n, leaf) of each line with a letter, the `nth` of these.
+
+    `n` is the line's number of words.  Few lines need their words, so none is cut into them here.
+    """
+    every = F.transform(_split(F.col("text")), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+    # The key is made before lines are parted, once a text.  They are parted within the call of
+    # `posexplode`, since Spark would work a column out again to test whether it is empty.
+    texts = docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), "text")
+    lines = texts.select("doc_id", "text_key", F.posexplode(F.filter(every, lambda x: x["line"].rlike(r"\p{L}"))).alias("nth", "x"))
+    lines = lines.select("doc_id", "text_key", "x.at", "nth", "x.line")
+    n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    return lines.withColumn("n", n).withColumn("leaf", F.xxhash64("n", _words(_plain(F.substring_index("line", " ", DEPTH)))))
+
+
+def _plain(line: Column) -> Column:
+    """A line in which every number reads 0."""
+    return F.regexp_replace(line, "[0-9]+", "0")
 
 
-def _leaf(words: Column) -> Column:
-    return F.xxhash64(F.size(words), F.slice(words, 1, DEPTH))
+def _words(line: Column) -> Column:
+    return F.split(line, " ")
 
 
 def _masked(words: Column) -> Column:
     """Keys of a line's words without one or two of its stretches; lines that share a key agree in all other positions."""
     free = F.size(words) - DEPTH
-    each = F.transform(words, lambda w, i: F.struct(F.floor((i - DEPTH) * F.least(F.lit(STRETCHES), free) / free).alias("stretch"), F.xxhash64(w, i).alias("hash")))
+    parts = F.least(F.lit(STRETCHES), free)
 
     def joined(x: Column) -> Column:
-        return F.aggregate(x, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b["hash"]))
+        return F.aggregate(x, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+
+    def first(stretch: Column) -> Column:
+        return F.ceil(stretch * free / parts).cast("int") + DEPTH + 1
 
     def stretches(x: Column) -> Column:
         return F.transform(
             F.sequence(F.lit(0), F.lit(STRETCHES - 1)),
-            lambda s: let(F.filter(x, lambda w: w["stretch"] == s), lambda own: F.struct(F.size(own).alias("n"), joined(own).alias("hash"))),
+            lambda s: let(F.slice(x, first(s), first(s + 1) - first(s)), lambda own: F.struct(F.size(own).alias("n"), joined(own).alias("hash"))),
         )
 
     def keys(x: Column) -> Column:
@@ -79,7 +95,7 @@ def _masked(words: Column) -> Column:
         pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in combinations_with_replacement(range(STRETCHES), 2)])
         return F.array_compact(F.transform(pairs, key))
 
-    return let(let(each, lambda x: F.struct(stretches(x).alias("parts"), joined(x).alias("all"))), keys)
+    return let(let(F.transform(words, lambda w, i: F.xxhash64(w, i)), lambda x: F.struct(stretches(x).alias("parts"), joined(x).alias("all"))), keys)
 
 
 def _perhaps_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -99,16 +115,17 @@ def _general(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """
     many = lines.where(F.col("n") > DEPTH).groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a != b").select("leaf")
     many = stored(many, "line_leaves")
-    words = _lines(docs).select(_leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("own"), "words")
-    words = _perhaps_in(words, many).join(many, "leaf", "left_semi")
-    words = stored(words.groupBy("own").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words")), "leaf_lines")
-
-    each = words.select("leaf", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").count()
-    most = each.groupBy("leaf", "place").agg(F.max(F.struct("count", "word")).alias("most"), F.sum("count").alias("n"))
-    constant = F.when(F.col("most.count") >= AGREE * F.col("n"), F.col("most.word"))
+    found = _perhaps_in(_lines(docs).select("leaf", "line"), many).withColumn("line", _plain(F.col("line"))).join(many, "leaf", "left_semi")
+    found = found.groupBy(F.xxhash64("line").alias("own")).agg(F.first("leaf").alias("leaf"), F.first("line").alias("line"))
+    words = stored(found.select("own", "leaf", _words(F.col("line")).alias("words")), "leaf_lines")
+
+    # Words are counted by their hashes, which need no sorting.
+    each = words.select("leaf", F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("place", "word")).groupBy("leaf", "place", "word").count()
+    most = each.groupBy("leaf", "place").agg(F.max("count").alias("most"), F.max_by("word", "count").alias("word"), F.sum("count").alias("n"))
+    constant = F.when(F.col("most") >= AGREE * F.col("n"), F.col("word"))
     template = most.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", constant.alias("word")))).alias("t"))
     steady = F.size(F.filter("t", lambda x: x["word"].isNotNull())) >= AGREE * F.size("t")
-    shared = F.aggregate(F.zip_with("words", "t", lambda a, b: F.when(a == b["word"], 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
+    shared = F.aggregate(F.zip_with("words", "t", lambda a, b: F.when(F.xxhash64(a) == b["word"], 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
     of_leaf = words.join(template.where(steady), "leaf").where(shared >= AGREE * F.size("words")).select("own", F.col("leaf").alias("key"))
 
     keys = stored(words.select("own", F.explode(_masked(F.col("words"))).alias("key")).union(of_leaf), "line_keys")
@@ -152,9 +169,7 @@ def recurring_lines(docs: DataFrame, min_texts: int = 10, min_total: int = 100)
     more have it and they spend `min_total` words on it together.
     """
     docs = docs.where("text is not null").select("doc_id", "text")
-    own = _lines(docs).select(
-        "text_key", "at", "nth", F.size("words").alias("n"), _leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("own"), "doc_id"
-    )
+    own = _lines(docs).withColumn("own", F.xxhash64(_plain(F.col("line"))))
     first = F.min(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1))).alias("doc_id")
     lines = stored(own.groupBy("text_key", "at", "nth", "n", "leaf", "own").agg(first), "lines")
     general = stored(_general(docs, lines), "general_lines")

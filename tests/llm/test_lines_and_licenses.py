@@ -64,6 +64,16 @@ def test_copies_and_odd_rows_stay_whole(spark):
     assert lines.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_are_parted_without_repeating_work_on_the_whole_text(spark):
+    text = "On 12 May 2020 we met\n---\n\n7 a  b \nend"
+    found = lines._lines(spark.createDataFrame([(1, text), (2, "12"), (3, "")], "doc_id long, text string"))
+    rows = sorted(found.collect(), key=lambda r: r.nth)
+    assert [(r.doc_id, r.at, r.nth, r.line, r.n) for r in rows] == [(1, 0, 0, "On 12 May 2020 we met", 6), (1, 3, 1, "7 a  b ", 5), (1, 4, 2, "end", 1)]
+    above, below = found._jdf.queryExecution().optimizedPlan().toString().split("Generate ")
+    assert "xxhash64(text" in below and "xxhash64(text" not in above
+    assert "split(text" not in below.split("\n", 1)[1]
+
+
 def test_notices_are_found_anywhere(spark):
     mit, apache = TEMPLATES["MIT"][0], TEMPLATES["Apache-2.0"][0]
     header = "\n".join(" * " + " ".join(apache.split()[i : i + 9]) for i in range(0, len(apache.split()), 9))
